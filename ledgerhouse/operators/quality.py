@@ -11,6 +11,7 @@ unique test and one anti join per relationship test.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,10 +68,23 @@ def relationship_failures(child: DataFrame, column: str, parent: DataFrame, fiel
     )
 
 
+def orphan_key_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """``(key, rows)`` for child keys missing from the parent.
+
+    Child rows are first counted per key, a partial aggregation that
+    collapses a key repeated by millions of rows before the anti join
+    shuffles it, so a hot key never lands whole on one task.
+    """
+    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
+    return per_key.join(keys, "_key", "left_anti")
+
+
 def relationship_count(child: DataFrame, child_table: str, column: str, parent: DataFrame, field: str) -> DataFrame:
     """One row: (child_table, column_name, failures)."""
-    return relationship_failures(child.select(column), column, parent, field).agg(
-        F.count(F.lit(1)).alias("failures")
+    return orphan_key_rows(child, column, parent, field).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")
     ).select(F.lit(child_table).alias("child_table"), F.lit(column).alias("column_name"), "failures")
 
 
@@ -132,8 +146,10 @@ def _fused_row_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
-    """Evaluate every check against ``tables``; one report row per check."""
+def suite_parts(tables: dict[str, DataFrame], suite: Sequence[Check]) -> list[DataFrame]:
+    """One small DataFrame of report rows per unit of work: a fused row-check
+    aggregation per table, an aggregation per unique test, an anti join per
+    relationship test."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for c in suite:
@@ -143,17 +159,32 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence
             n = unique_failures(tables[c.table], c.table, c.column).agg(F.count(F.lit(1)).alias("n"))
             parts.append(n.select(*_report_row(c, F.col("n"))))
         elif c.kind == "relationships":
-            n = relationship_failures(tables[c.table].select(c.column), c.column, tables[c.parent], c.field).agg(
-                F.count(F.lit(1)).alias("n")
+            n = orphan_key_rows(tables[c.table], c.column, tables[c.parent], c.field).agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")
             )
             parts.append(n.select(*_report_row(c, F.col("n"))))
         else:
             raise ValueError(f"unknown check kind {c.kind}")
     for table, checks in by_table.items():
         parts.append(_fused_row_checks(tables[table], checks))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    return parts
+
+
+def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence[Check],
+              workers: int = 8) -> DataFrame:
+    """Evaluate every check against ``tables``; one report row per check.
+
+    The units of work are independent small jobs, run concurrently; each
+    returns at most a handful of report rows, so the report (one row per
+    check) is assembled from them directly.
+    """
+    parts = suite_parts(tables, suite)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        rows = [r for part in pool.map(lambda p: p.collect(), parts) for r in part]
+    report = spark.createDataFrame(
+        [tuple(r) for r in rows],
+        "test_name string, table_name string, column_name string, test_type string, severity string, failures bigint",
+    )
     return report.select(
         "test_name", "table_name", "column_name", "test_type", "severity", "failures",
         (F.col("failures") > 0).alias("should_warn"),

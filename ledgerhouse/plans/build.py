@@ -10,6 +10,7 @@ only the rows each loader's rule admits.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,29 +39,42 @@ class BuildResult:
     report: DataFrame | None = None
 
 
-def build_vault(spark: SparkSession, model: BankModel, wh: Warehouse,
-                counts: list | None = None) -> dict[str, DataFrame]:
-    """Publish the six hubs, five links and six satellites to ``curated``."""
+# Models of one lineage level depend only on earlier levels, so each level
+# is published as concurrent Spark jobs sharing the cluster.
+VAULT_LEVEL = B.VAULT_TABLES
+MART_LEVELS = (B.DIMENSIONS, B.FACTS)
+PARALLEL_WRITES = 8
+
+
+def publish_level(model: BankModel, wh: Warehouse, zone: str, names: tuple[str, ...],
+                  counts: list | None = None, workers: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    """Publish models of one lineage level concurrently; later levels read them back."""
+    plans = {name: model.get(name) for name in names}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(names)))) as pool:
+        futures = {name: pool.submit(wh.publish, df, zone, name) for name, df in plans.items()}
+        results = {name: f.result() for name, f in futures.items()}
     tables = {}
-    for name in B.VAULT_TABLES:
-        df, n = wh.publish(model.get(name), "curated", name)
+    for name in names:
+        df, n = results[name]
         model.set(name, df)
         tables[name] = df
         if counts is not None:
-            counts.append(("curated", name, n))
+            counts.append((zone, name, n))
     return tables
 
 
+def build_vault(spark: SparkSession, model: BankModel, wh: Warehouse,
+                counts: list | None = None) -> dict[str, DataFrame]:
+    """Publish the six hubs, five links and six satellites to ``curated``."""
+    return publish_level(model, wh, "curated", VAULT_LEVEL, counts)
+
+
 def build_mart(spark: SparkSession, model: BankModel, wh: Warehouse,
                counts: list | None = None) -> dict[str, DataFrame]:
     """Publish the six dimensions, then the five facts, to ``mart``."""
     tables = {}
-    for name in B.MART_TABLES:
-        df, n = wh.publish(model.get(name), "mart", name)
-        model.set(name, df)
-        tables[name] = df
-        if counts is not None:
-            counts.append(("mart", name, n))
+    for level in MART_LEVELS:
+        tables.update(publish_level(model, wh, "mart", level, counts))
     return tables
 
 
@@ -85,9 +99,11 @@ def build_warehouse(spark: SparkSession, folder: str, *, run_checks: bool = True
     model = BankModel(spark, raw, load_ts, as_of)
     counts: list = []
     tables: dict[str, DataFrame] = {}
+    staged = {name: wh.publish_view(model.get(name), "raw", name) for name in B.STAGED_VIEWS}
+    with ThreadPoolExecutor(max_workers=len(staged)) as pool:
+        staged_rows = dict(zip(staged, pool.map(lambda df: df.count(), staged.values())))
     for name in B.STAGED_VIEWS:
-        staged = wh.publish_view(model.get(name), "raw", name)
-        counts.append(("raw", name, staged.count()))
+        counts.append(("raw", name, staged_rows[name]))
         tables[name] = raw[name]
     tables.update(build_vault(spark, model, wh, counts))
     tables.update(build_mart(spark, model, wh, counts))

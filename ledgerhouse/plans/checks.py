@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,10 +190,10 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     tables = build_vault(spark, BankModel(spark, raw_from_tables(spark, folder)), Warehouse(spark))
     tests = [c for c in vault_checks() if c.kind == "relationships"]
     parts = [Q.relationship_count(tables[c.table], c.table, c.column, tables[c.parent], c.field) for c in tests]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Sixteen independent one-row jobs, run concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = [tuple(r) for part in pool.map(lambda p: p.collect(), parts) for r in part]
+    return spark.createDataFrame(rows, "child_table string, column_name string, failures bigint")
 
 
 def quality_suite_run(spark: SparkSession, folder: str) -> DataFrame:
