@@ -52,6 +52,10 @@ SOURCE_TO_RAW = {
 
 CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": "\\", "quote": '"'}
 
+# The writer keeps values exactly: Spark's CSV writer trims white space
+# unless told not to, and padding is data until the raw step removes it.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -115,7 +119,7 @@ def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str) -> int
         to_landing_text(df)
         .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS)
         .csv(path)
     )
     return int(obs.get["rows"])
@@ -131,11 +135,17 @@ def extract_to_landing(spark: SparkSession, reader, wh: Warehouse,
     return spark.createDataFrame(rows, "source_system string, folder string, rows bigint")
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame | None:
-    """All ``*.csv`` files under ``path`` as one all-text table; None if there are none."""
+def read_landing(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame | None:
+    """All ``*.csv`` files under ``path`` as one all-text table; None if there are none.
+
+    Files are split across tasks unless ``multiline`` is set, which is needed
+    only when quoted values may hold line breaks (each file is then read by
+    one task).
+    """
     try:
         df = (
             spark.read.options(**CSV_OPTIONS)
+            .option("multiLine", "true" if multiline else "false")
             .option("inferSchema", "false")
             .option("pathGlobFilter", "*.csv")
             .option("recursiveFileLookup", "true")
