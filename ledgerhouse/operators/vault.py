@@ -135,3 +135,14 @@ def latest_version(sat: DataFrame, hk: str, tie_breakers: Sequence[str] = ()) ->
     order = [F.col("load_ts").desc(), F.col("hash_diff").asc()]
     order += [F.col(c).asc_nulls_first() for c in tie_breakers]
     return first_per_key(sat, [hk], order)
+
+
+def newest_load(sat: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Satellite rows of the newest load of each grain (all rows of that load).
+
+    With a single load this keeps everything; with history it stops facts
+    from counting an entity once per stored version. ``rank() == 1`` is
+    planned with a group limit before the shuffle.
+    """
+    w = Window.partitionBy(*grain).orderBy(F.col("load_ts").desc())
+    return sat.withColumn("_load_rank", F.rank().over(w)).where("_load_rank = 1").drop("_load_rank")

@@ -269,7 +269,7 @@ class BankModel:
         return FX.current_customers(self.get("hub_customer"), self.get("dim_customer"))
 
     def fact_transactions(self) -> DataFrame:
-        sat = self.get("sat_transaction_details")
+        sat = V.newest_load(self.get("sat_transaction_details"), ["transaction_hk"])
         hubt = self.get("hub_transaction").select("transaction_hk", "txn_id")
         df = sat.join(hubt, "transaction_hk", "inner")
         df = FX.resolve_customer(df, "transaction_hk", self.get("lnk_customer_transaction"), self.customers())
@@ -290,7 +290,7 @@ class BankModel:
         )
 
     def fact_account_snapshot(self) -> DataFrame:
-        sat = self.get("sat_account_details")
+        sat = V.newest_load(self.get("sat_account_details"), ["account_hk", "snapshot_month"])
         huba = self.get("hub_account").select("account_hk", "account_id")
         df = sat.join(huba, "account_hk", "inner")
         df = FX.resolve_customer(df, "account_hk", self.get("lnk_customer_account"), self.customers())
@@ -346,10 +346,11 @@ class BankModel:
     def activity_events(self) -> DataFrame:
         """Valid events (time and name present) with their customer hash.
 
-        One row per (satellite row, link row); events of unknown customers
-        drop out at the hub join, which happens after aggregation.
+        One row per (satellite row of the newest load, link row); events of
+        unknown customers drop out at the hub join, which happens after
+        aggregation.
         """
-        sat = self.get("sat_activity_details").where(
+        sat = V.newest_load(self.get("sat_activity_details"), ["activity_hk"]).where(
             F.col("activity_timestamp").isNotNull() & F.col("activity_name").isNotNull()
         ).select("activity_hk", "activity_timestamp", "activity_name")
         hubs = self.get("hub_activity").select("activity_hk")
