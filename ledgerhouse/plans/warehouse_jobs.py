@@ -163,3 +163,49 @@ def monthly_txn_by_currency(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("is_amount_suspect") == 1).alias("suspect_rows"),
         F.sum("trans_amount").cast("decimal(28,2)").alias("total_amount"),
     )
+
+
+def loan_portfolio_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk report: loans, outstanding loans, amount and age per branch and loan type.
+
+    Counted over distinct loans: the loan snapshot fact repeats a loan once
+    per customer link, so it is first reduced to one row per loan, and the
+    branch dimension to one code per branch key (a code may carry two names).
+    """
+    model = bank_model(spark, folder, ["customer_profile", "card_account", "loan_account"])
+    loans = model.get("fact_loan_snapshot").select(
+        "loan_id", "branch_sk", "loan_type", "loan_amount", "is_outstanding", "days_outstanding"
+    ).distinct()
+    branches = model.get("dim_branch").groupBy("branch_sk").agg(F.min("branch_code").alias("branch_code"))
+    from ..operators.facts import join_lookup
+
+    df = join_lookup(loans, branches, "branch_sk", "left")
+    return df.groupBy("branch_code", "loan_type").agg(
+        F.count_distinct("loan_id").alias("loans"),
+        F.count_if(F.col("is_outstanding") == 1).alias("outstanding_loans"),
+        F.sum("loan_amount").cast("decimal(28,2)").alias("total_amount"),
+        F.sum(F.when(F.col("is_outstanding") == 1, F.col("loan_amount"))).cast("decimal(28,2)").alias(
+            "outstanding_amount"),
+        F.avg("days_outstanding").alias("avg_days_outstanding"),
+    )
+
+
+def deposit_balance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end deposit position per account type: accounts, total and
+    average balance, and suspect (zero or negative) balances.
+
+    Balances are levels, so they are summed across accounts within a month
+    only. The snapshot fact is first reduced to its distinct account-month
+    values (an account linked to two customers, or a re-sent row, appears
+    twice in it with the same values).
+    """
+    model = bank_model(spark, folder, ["customer_profile", "deposit_account"])
+    rows = model.get("fact_account_snapshot").select(
+        "account_id", "snapshot_month", "account_type", "balance", "is_balance_suspect"
+    ).distinct()
+    return rows.groupBy("snapshot_month", F.upper("account_type").alias("account_type")).agg(
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("balance").cast("decimal(28,2)").alias("total_balance"),
+        F.avg("balance").cast("decimal(22,6)").alias("avg_balance"),
+        F.count_if(F.col("is_balance_suspect") == 1).alias("suspect_balances"),
+    )
