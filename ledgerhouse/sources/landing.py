@@ -11,6 +11,7 @@ executors; nothing passes through the driver but row counts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -127,11 +128,14 @@ def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str) -> int
 
 def extract_to_landing(spark: SparkSession, reader, wh: Warehouse,
                        systems=SOURCE_SYSTEMS) -> DataFrame:
-    """Full copy of every source table into landing; one report row per table."""
-    rows = []
-    for src in discover_tables(systems):
-        n = write_landing(reader(spark, src), wh, src.system, src.folder)
-        rows.append((src.system, src.folder, n))
+    """Full copy of every source table into landing; one report row per table.
+
+    The tables are independent, so their copies run as concurrent jobs.
+    """
+    sources = discover_tables(systems)
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        counts = list(pool.map(lambda src: write_landing(reader(spark, src), wh, src.system, src.folder), sources))
+    rows = [(src.system, src.folder, n) for src, n in zip(sources, counts)]
     return spark.createDataFrame(rows, "source_system string, folder string, rows bigint")
 
 
@@ -182,13 +186,11 @@ def landing_to_raw(spark: SparkSession, wh: Warehouse, folders: dict[str, str] |
             wh.path("landing", f"{src.system}/{src.folder}"): RAW_TABLES[src.folder]
             for src in discover_tables()
         }
-    rows = []
-    for path, table in folders.items():
-        landed = read_landing(spark, path)
-        if landed is None:
-            continue
-        _, n = wh.publish(to_raw(landed), "raw", table)
-        rows.append((table, n))
+    landed = {table: read_landing(spark, path) for path, table in folders.items()}
+    todo = [(table, df) for table, df in landed.items() if df is not None]
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        counts = list(pool.map(lambda item: wh.publish(to_raw(item[1]), "raw", item[0])[1], todo))
+    rows = [(table, n) for (table, _), n in zip(todo, counts)]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
