@@ -192,6 +192,21 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence
     )
 
 
+def summarize_report(report: DataFrame) -> DataFrame:
+    """Per table and severity: tests declared, tests failing, failures, and whether
+    the table warns or fails the build. This is the gate's view of a run."""
+    return (
+        report.groupBy("table_name", "severity")
+        .agg(
+            F.count(F.lit(1)).alias("tests"),
+            F.count_if(F.col("failures") > 0).alias("failing_tests"),
+            F.sum("failures").cast("bigint").alias("failures"),
+            F.max(F.col("should_warn").cast("int")).cast("boolean").alias("should_warn"),
+            F.max(F.col("should_error").cast("int")).cast("boolean").alias("should_error"),
+        )
+    )
+
+
 def value_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Frequency of each exact value (NULL included) of each listed column,
     from one scan: the columns are unpivoted and counted together."""

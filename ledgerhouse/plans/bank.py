@@ -357,15 +357,21 @@ class BankModel:
         lnk = self.get("lnk_customer_activity").select("activity_hk", "customer_hk")
         return sat.join(hubs, "activity_hk", "left_semi").join(lnk, "activity_hk", "inner")
 
-    def activity_monthly(self) -> DataFrame:
+    def activity_daily(self, events: DataFrame | None = None) -> DataFrame:
+        """Events per (customer_hk, day), the grain every monthly measure derives from."""
+        events = self.activity_events() if events is None else events
+        return FX.daily_activity(events, "customer_hk", "activity_timestamp", "activity_name")
+
+    def activity_monthly(self, daily: DataFrame | None = None) -> DataFrame:
         """Monthly measures per known customer, before the mart's keys are added."""
-        daily = FX.daily_activity(self.activity_events(), "customer_hk", "activity_timestamp", "activity_name")
+        daily = self.activity_daily() if daily is None else daily
         monthly = FX.monthly_activity(daily, "customer_hk")
         hubc = self.get("hub_customer").select("customer_hk", "customer_number")
         return monthly.join(hubc, "customer_hk", "inner")
 
-    def fact_activity_monthly(self) -> DataFrame:
-        m = self.activity_monthly()
+    def fact_activity_monthly(self, monthly: DataFrame | None = None) -> DataFrame:
+        """The mart's monthly activity fact, from ``activity_monthly`` (all of it by default)."""
+        m = self.activity_monthly() if monthly is None else monthly
         m = m.join(self.customers().select("customer_hk", "customer_sk"), "customer_hk", "left")
         return m.select(
             hash_key(m, "customer_number", "activity_month").alias("fact_activity_monthly_sk"),

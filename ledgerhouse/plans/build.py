@@ -123,14 +123,20 @@ def build_warehouse(spark: SparkSession, folder: str, *, run_checks: bool = True
 # -- incremental loads ------------------------------------------------------
 
 
-def vault_delta(model: BankModel, name: str, existing: DataFrame | None, high_water: bool = True) -> DataFrame:
-    """Rows of one vault table that a new load appends to ``existing``."""
+def vault_delta(model: BankModel, name: str, existing: DataFrame | None, high_water: bool = True,
+                satellite_compare: str = "history") -> DataFrame:
+    """Rows of one vault table that a new load appends to ``existing``.
+
+    ``satellite_compare`` chooses what a satellite row is compared with:
+    every stored version (``history``, so a return to an earlier value adds
+    nothing) or only each key's newest version (``latest``, so it does).
+    """
     if name in B.HUBS:
         return B.hub(name, model.get(B.HUBS[name][0]), existing, high_water)
     if name in B.LINKS:
         return B.link(name, model.get(B.LINKS[name][0]), existing, high_water)
     rows = model.get(name)
-    return V.append_satellite(rows, B.SATELLITES[name][1], existing, high_water)
+    return V.append_satellite(rows, B.SATELLITES[name][1], existing, high_water, satellite_compare)
 
 
 def append_table(spark: SparkSession, wh: Warehouse, zone: str, name: str, delta: DataFrame) -> tuple[DataFrame, int]:
@@ -148,7 +154,8 @@ def append_table(spark: SparkSession, wh: Warehouse, zone: str, name: str, delta
 
 
 def append_vault(spark: SparkSession, model: BankModel, wh: Warehouse, zone: str = "curated",
-                 tables: tuple[str, ...] = B.VAULT_TABLES, high_water: bool = True) -> list[tuple[str, int]]:
+                 tables: tuple[str, ...] = B.VAULT_TABLES, high_water: bool = True,
+                 satellite_compare: str = "history") -> list[tuple[str, int]]:
     """Append one load to the stored vault tables; rows appended per table.
 
     A table not yet stored receives the full load. With ``high_water=False``
@@ -158,7 +165,8 @@ def append_vault(spark: SparkSession, model: BankModel, wh: Warehouse, zone: str
     out = []
     for name in tables:
         existing = wh.read(zone, name) if wh.exists(zone, name) else None
-        _, n = append_table(spark, wh, zone, name, vault_delta(model, name, existing, high_water))
+        delta = vault_delta(model, name, existing, high_water, satellite_compare)
+        _, n = append_table(spark, wh, zone, name, delta)
         out.append((name, n))
     return out
 

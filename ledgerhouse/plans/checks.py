@@ -203,6 +203,11 @@ def quality_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     return build_warehouse(spark, folder, run_checks=True, fail_on_error=False).report
 
 
+def quality_report_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, run the 149 tests and sum their failures per table and severity."""
+    return Q.summarize_report(quality_suite_run(spark, folder))
+
+
 # Code columns profiled per raw table.
 PROFILED = {
     "base_customer": ("CLIENT_SEX",),

@@ -94,6 +94,25 @@ class Warehouse:
         self._catalog(zone, name, path)
         return self.spark.read.parquet(path), rows
 
+    def replace(self, df: DataFrame, zone: str, name: str) -> tuple[DataFrame, int]:
+        """Overwrite ``<zone>/<name>`` with a result computed from the table itself.
+
+        A plan cannot overwrite the folder it reads, so the result is first
+        written to a staging folder of this run, then published from there;
+        the staging folder is removed afterwards.
+        """
+        staged = self.scratch(f"{zone}-{name}")
+        df.write.mode("errorifexists").parquet(staged)
+        out = self.publish(self.spark.read.parquet(staged), zone, name)
+        self._remove_own(staged)
+        return out
+
+    def _remove_own(self, path: str) -> None:
+        """Delete a staging folder this object created in this run."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def publish_view(self, df: DataFrame, zone: str, name: str) -> DataFrame:
         """Register ``df`` as a session view ``<zone>_<name>``; nothing is written."""
         df.createOrReplaceTempView(f"{zone}_{name}")

@@ -47,3 +47,32 @@ def test_deposit_balance_monthly(spark, sf):
         assert got[k].accounts == len(w["ids"])
         assert got[k].total_balance == w["total"]
         assert got[k].suspect_balances == w["suspect"]
+
+
+def test_summarize_report_against_brute_force(spark):
+    from ledgerhouse.operators.quality import summarize_report
+
+    rows = [
+        ("t1", "hub_card", "card_hk", "unique", "error", 0),
+        ("t2", "hub_card", "card_id", "not_null", "error", 3),
+        ("t3", "hub_card", "card_id", "not_null", "error", 3),
+        ("t4", "hub_card", "customer_hk", "relationships", "warn", 5),
+        ("t5", "fact_transactions", "customer_sk", "relationships", "warn", 0),
+        ("t6", "fact_transactions", "fact_txn_sk", "unique", "error", 0),
+    ]
+    schema = "test_name string, table_name string, column_name string, test_type string, severity string, failures bigint"
+    report = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "failures > 0 AS should_warn", "failures > 0 AND severity = 'error' AS should_error")
+    got = {(r.table_name, r.severity): r for r in summarize_report(report).collect()}
+    want = defaultdict(lambda: [0, 0, 0])
+    for _, table, _, _, sev, n in rows:
+        w = want[(table, sev)]
+        w[0] += 1
+        w[1] += n > 0
+        w[2] += n
+    assert set(got) == set(want)
+    for k, (tests, failing, failures) in want.items():
+        r = got[k]
+        assert (r.tests, r.failing_tests, r.failures) == (tests, failing, failures)
+        assert r.should_warn == (failures > 0)
+        assert r.should_error == (failures > 0 and k[1] == "error")
