@@ -125,25 +125,45 @@ def _report_row(check: Check, failures: Column) -> list[Column]:
 
 
 def _fused_row_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """not_null and accepted_values tests of one table in a single aggregation.
-
-    Not-null failures count rows; accepted-values failures count distinct
-    offending values, compared ignoring case.
+    """not_null and accepted_values tests of one table in two aggregations.
+
+    Not-null failures count rows, all tests of the table in one pass.
+    Accepted-values failures count distinct offending values, compared
+    ignoring case: each row emits only its offending (test, value) pairs,
+    which are de-duplicated and counted per test. Several distinct counts in
+    one aggregation would instead be planned as an expansion of every row
+    once per test before the shuffle.
     """
-    aggs = []
-    for i, c in enumerate(checks):
-        col = F.col(c.column)
-        if c.kind == "not_null":
-            aggs.append(F.count_if(col.isNull()).alias(f"_f{i}"))
-        else:
-            u = F.upper(_text(col))
-            bad = col.isNotNull() & ~u.isin(*[str(v).upper() for v in c.values])
-            aggs.append(F.count_distinct(F.when(bad, u)).alias(f"_f{i}"))
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(*_report_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)
-    ]
-    return one.select(F.inline(F.array(*rows)))
+    spark = df.sparkSession
+    not_null = [(i, c) for i, c in enumerate(checks) if c.kind == "not_null"]
+    accepted = [(i, c) for i, c in enumerate(checks) if c.kind == "accepted_values"]
+    parts = []
+    if not_null:
+        one = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_f{i}") for i, c in not_null])
+        rows = [F.struct(*_report_row(c, F.col(f"_f{i}"))) for i, c in not_null]
+        parts.append(one.select(F.inline(F.array(*rows))))
+    if accepted:
+        pairs = []
+        for i, c in accepted:
+            u = F.upper(_text(F.col(c.column)))
+            bad = F.col(c.column).isNotNull() & ~u.isin(*[str(v).upper() for v in c.values])
+            pairs.append(F.when(bad, F.struct(F.lit(i).alias("check"), u.alias("value"))))
+        offending = df.select(F.explode(F.array_compact(F.array(*pairs))).alias("_p")).select("_p.*")
+        counts = offending.distinct().groupBy("check").agg(F.count(F.lit(1)).alias("n"))
+        declared = spark.createDataFrame(
+            [(i, c.name, c.table, c.column, c.kind, c.severity) for i, c in accepted],
+            "check int, test_name string, table_name string, column_name string, test_type string, severity string",
+        )
+        # ``counts`` has at most one row per declared test, so broadcasting it is bounded.
+        report = declared.join(F.broadcast(counts), "check", "left")
+        parts.append(report.select(
+            "test_name", "table_name", "column_name", "test_type", "severity",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def suite_parts(tables: dict[str, DataFrame], suite: Sequence[Check]) -> list[DataFrame]:

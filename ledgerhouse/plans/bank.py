@@ -189,14 +189,22 @@ def link(name: str, staged: DataFrame, existing: DataFrame | None = None, high_w
 
 
 class BankModel:
-    """All warehouse models over one set of raw tables (a single load)."""
+    """All warehouse models over one set of raw tables (a single load).
+
+    ``history`` says whether the vault tables may hold several loads (a
+    model over stored, incrementally loaded tables). Only then do facts
+    restrict satellites to each grain's newest load and check events against
+    their hub; over a single load both are no-ops that would cost a shuffle
+    of the largest tables.
+    """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], load_ts: dt.datetime = LOAD_TS,
-                 as_of: dt.date = AS_OF):
+                 as_of: dt.date = AS_OF, history: bool = False):
         self.spark = spark
         self.raw = raw
         self.load_ts = load_ts
         self.as_of = as_of
+        self.history = history
         self._memo: dict[str, DataFrame] = {}
 
     # -- plumbing -------------------------------------------------------
@@ -208,6 +216,11 @@ class BankModel:
     def set(self, name: str, df: DataFrame) -> None:
         self._memo[name] = df
 
+    def current(self, name: str, grain: list[str]) -> DataFrame:
+        """Satellite rows of each grain's newest load (all rows when there is one load)."""
+        sat = self.get(name)
+        return V.newest_load(sat, grain) if self.history else sat
+
     def _build(self, name: str) -> DataFrame:
         if name in STAGING:
             return stage_source(name, self.raw[STAGING[name][0]], self.load_ts)
@@ -269,7 +282,7 @@ class BankModel:
         return FX.current_customers(self.get("hub_customer"), self.get("dim_customer"))
 
     def fact_transactions(self) -> DataFrame:
-        sat = V.newest_load(self.get("sat_transaction_details"), ["transaction_hk"])
+        sat = self.current("sat_transaction_details", ["transaction_hk"])
         hubt = self.get("hub_transaction").select("transaction_hk", "txn_id")
         df = sat.join(hubt, "transaction_hk", "inner")
         df = FX.resolve_customer(df, "transaction_hk", self.get("lnk_customer_transaction"), self.customers())
@@ -290,7 +303,7 @@ class BankModel:
         )
 
     def fact_account_snapshot(self) -> DataFrame:
-        sat = V.newest_load(self.get("sat_account_details"), ["account_hk", "snapshot_month"])
+        sat = self.current("sat_account_details", ["account_hk", "snapshot_month"])
         huba = self.get("hub_account").select("account_hk", "account_id")
         df = sat.join(huba, "account_hk", "inner")
         df = FX.resolve_customer(df, "account_hk", self.get("lnk_customer_account"), self.customers())
@@ -347,15 +360,17 @@ class BankModel:
         """Valid events (time and name present) with their customer hash.
 
         One row per (satellite row of the newest load, link row); events of
-        unknown customers drop out at the hub join, which happens after
-        aggregation.
+        unknown customers drop out at the customer hub join, which happens
+        after aggregation. Within one load every satellite key is in its hub
+        by construction, so the hub is consulted only over stored history.
         """
-        sat = V.newest_load(self.get("sat_activity_details"), ["activity_hk"]).where(
+        sat = self.current("sat_activity_details", ["activity_hk"]).where(
             F.col("activity_timestamp").isNotNull() & F.col("activity_name").isNotNull()
         ).select("activity_hk", "activity_timestamp", "activity_name")
-        hubs = self.get("hub_activity").select("activity_hk")
+        if self.history:
+            sat = sat.join(self.get("hub_activity").select("activity_hk"), "activity_hk", "left_semi")
         lnk = self.get("lnk_customer_activity").select("activity_hk", "customer_hk")
-        return sat.join(hubs, "activity_hk", "left_semi").join(lnk, "activity_hk", "inner")
+        return sat.join(lnk, "activity_hk", "inner")
 
     def activity_daily(self, events: DataFrame | None = None) -> DataFrame:
         """Events per (customer_hk, day), the grain every monthly measure derives from."""

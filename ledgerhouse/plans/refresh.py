@@ -118,7 +118,7 @@ ACTIVITY_VAULT = ("hub_customer", "sat_customer_details", "hub_activity", "lnk_c
 def stored_vault_model(spark: SparkSession, wh: Warehouse, load_ts: dt.datetime, as_of: dt.date = B.AS_OF,
                        tables: tuple[str, ...] = ACTIVITY_VAULT) -> BankModel:
     """A model whose vault tables are the ones stored in ``wh`` (after the load of ``load_ts``)."""
-    model = BankModel(spark, {}, load_ts, as_of)
+    model = BankModel(spark, {}, load_ts, as_of, history=True)
     for name in tables:
         model.set(name, wh.read("curated", name))
     return model

@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -35,20 +34,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf(data_root):
     return f"{data_root}/sf0.01"
-
-
-def canon(value):
-    """A comparable form of one value (decimals and floats as floats)."""
-    if value is None:
-        return (0, "")
-    if isinstance(value, (Decimal, float)):
-        return (1, round(float(value), 6))
-    if isinstance(value, bool):
-        return (2, int(value))
-    if isinstance(value, int):
-        return (1, float(value))
-    return (3, str(value))
-
-
-def canon_rows(rows):
-    return sorted(tuple(canon(v) for v in r) for r in rows)

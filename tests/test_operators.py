@@ -187,3 +187,43 @@ def test_expand_by_count_large_counts_split(spark):
         F.count("*").alias("c"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
         F.count_distinct("seq").alias("d")).collect()}
     assert agg == {"a": (120_001, 1, 120_001, 120_001), "b": (3, 1, 3, 3)}
+
+
+def test_run_suite_against_brute_force(spark):
+    rows = [
+        ("k1", "ACTIVE", 1, "p1"), ("k1", "active", 0, "p2"), ("k2", "Blocked", 2, None),
+        ("k3", None, None, "p9"), (None, "weird", 1, "p9"), ("k4", "WEIRD", 5, "p1"), ("k5", "other", 0, "p3"),
+    ]
+    child = spark.createDataFrame(rows, "k string, status string, flag int, parent string")
+    parent = spark.createDataFrame([("p1",), ("p2",), ("p3",), ("p3",)], "pk string")
+    suite = [
+        Q.Check("child", "k", "not_null"),
+        Q.Check("child", "status", "not_null", severity="warn"),
+        Q.Check("child", "k", "unique"),
+        Q.Check("child", "status", "accepted_values", values=("ACTIVE", "BLOCKED")),
+        Q.Check("child", "flag", "accepted_values", values=(0, 1)),
+        Q.Check("child", "parent", "relationships", parent="parent", field="pk", severity="warn"),
+        Q.Check("parent", "pk", "unique"),
+    ]
+    report = {r.test_name: r for r in Q.run_suite(spark, {"child": child, "parent": parent}, suite).collect()}
+
+    def upper(v):
+        return None if v is None else str(v).upper()
+
+    want = {
+        "not_null_child_k": sum(r[0] is None for r in rows),
+        "not_null_child_status": sum(r[1] is None for r in rows),
+        "unique_child_k": len({r[0] for r in rows if r[0] is not None and [x[0] for x in rows].count(r[0]) > 1}),
+        "accepted_values_child_status": len({upper(r[1]) for r in rows
+                                             if r[1] is not None and upper(r[1]) not in ("ACTIVE", "BLOCKED")}),
+        "accepted_values_child_flag": len({r[2] for r in rows if r[2] is not None and r[2] not in (0, 1)}),
+        "relationships_child_parent__parent_pk": sum(r[3] is not None and r[3] not in ("p1", "p2", "p3")
+                                                     for r in rows),
+        "unique_parent_pk": 1,
+    }
+    assert set(report) == set(want)
+    for name, n in want.items():
+        r = report[name]
+        assert r.failures == n, name
+        assert r.should_warn == (n > 0)
+        assert r.should_error == (n > 0 and r.severity == "error")

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import canon_rows
+from rowcompare import canon_rows
 from ledgerhouse.plans import checks, perturb_jobs, prep_jobs, warehouse_jobs
 from ledgerhouse.plans.sql import available, load
 
@@ -11,6 +11,9 @@ JOBS = {
     "parse_birth_dates": warehouse_jobs.parse_birth_dates,
     "hub_customer": warehouse_jobs.hub_customer,
     "hub_activity": warehouse_jobs.hub_activity,
+    "hub_card": warehouse_jobs.hub_card,
+    "lnk_customer_card": warehouse_jobs.lnk_customer_card,
+    "dim_currency": warehouse_jobs.dim_currency,
     "lnk_customer_activity": warehouse_jobs.lnk_customer_activity,
     "product_count_deltas": prep_jobs.product_count_deltas,
     "explode_activity": prep_jobs.explode_activity,

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import canon_rows
+from rowcompare import canon_rows
 from ledgerhouse.plans import perturb_jobs
 from ledgerhouse.sources import landing as L
 from ledgerhouse.sources.warehouse import Warehouse
