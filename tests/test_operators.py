@@ -227,3 +227,28 @@ def test_run_suite_against_brute_force(spark):
         assert r.failures == n, name
         assert r.should_warn == (n > 0)
         assert r.should_error == (n > 0 and r.severity == "error")
+
+
+def test_assign_from_lookup_against_brute_force(spark):
+    from ledgerhouse.operators import perturb as R
+
+    weights = [("a", 0.5), ("b", 0.0), ("c", 2.0), ("d", 1.25), ("e", 0.25)]
+    lookup = spark.createDataFrame(weights, "code string, probability double")
+    bounds = R.cumulative_bounds(lookup, "probability", ["code"])
+    draws = [0.0, 0.1249, 0.125, 0.5, 0.624999, 0.625, 0.93749, 0.9375, 0.999999, None, 0.3, 0.3]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(draws)], "id int, u double")
+    got = {r.id: r.code for r in R.assign_from_lookup(df, "u", bounds, ["code"], buckets=8).collect()}
+    total = sum(w for _, w in weights)
+    edges, acc = [], 0.0
+    for code, w in weights:
+        edges.append((code, acc / total, (acc + w) / total))
+        acc += w
+
+    def pick(u):
+        if u is None:
+            return None
+        for i, (code, lo, hi) in enumerate(edges):
+            if lo <= u < hi or (i == len(edges) - 1 and u >= lo):
+                return code
+
+    assert got == {i: pick(u) for i, u in enumerate(draws)}
