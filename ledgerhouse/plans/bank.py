@@ -61,6 +61,14 @@ SATELLITES = {
     "sat_activity_details": ("base_activity", "activity_hk"),
 }
 
+# Column each vault table is bucketed by when stored: the entity hash key,
+# so a satellite, its hub and its link join without a shuffle.
+VAULT_BUCKET = {
+    **{name: hk for name, (_, _, hk) in HUBS.items()},
+    **{name: hk for name, (_, _, hk) in LINKS.items()},
+    **{name: hk for name, (_, hk) in SATELLITES.items()},
+}
+
 DIMENSIONS = ("dim_customer", "dim_date", "dim_branch", "dim_card_subtype", "dim_currency", "dim_fin_inst")
 FACTS = ("fact_transactions", "fact_account_snapshot", "fact_card_snapshot", "fact_loan_snapshot",
          "fact_activity_monthly")

@@ -51,7 +51,8 @@ def publish_level(model: BankModel, wh: Warehouse, zone: str, names: tuple[str,
     """Publish models of one lineage level concurrently; later levels read them back."""
     plans = {name: model.get(name) for name in names}
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(names)))) as pool:
-        futures = {name: pool.submit(wh.publish, df, zone, name) for name, df in plans.items()}
+        futures = {name: pool.submit(wh.publish, df, zone, name, "overwrite", B.VAULT_BUCKET.get(name))
+                   for name, df in plans.items()}
         results = {name: f.result() for name, f in futures.items()}
     tables = {}
     for name in names:
@@ -149,7 +150,7 @@ def append_table(spark: SparkSession, wh: Warehouse, zone: str, name: str, delta
     staged_path = wh.scratch(f"{zone}-{name}")
     delta.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    _, n = wh.publish(staged, zone, name, mode="append")
+    _, n = wh.publish(staged, zone, name, mode="append", bucket_by=B.VAULT_BUCKET.get(name))
     return staged, n
 
 

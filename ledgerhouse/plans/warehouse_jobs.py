@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import parsing as P
 from ..sources.landing import raw_from_tables, to_raw
 from ..sources.warehouse import Warehouse, read_source
-from .bank import BankModel, model_zone
+from .bank import VAULT_BUCKET, BankModel, model_zone
 
 
 def bank_model(spark: SparkSession, folder: str, tables: list[str] | None = None) -> BankModel:
@@ -24,7 +24,7 @@ def bank_model(spark: SparkSession, folder: str, tables: list[str] | None = None
 
 def publish_model(spark: SparkSession, model: BankModel, name: str) -> DataFrame:
     wh = Warehouse(spark)
-    df, _ = wh.publish(model.get(name), model_zone(name), name)
+    df, _ = wh.publish(model.get(name), model_zone(name), name, bucket_by=VAULT_BUCKET.get(name))
     model.set(name, df)
     return df
 

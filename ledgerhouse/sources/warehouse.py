@@ -11,6 +11,15 @@ since a machine-local folder would not be visible to the executors.
 
 Tables are also registered in the session catalog as ``<zone>.<name>``
 (an external Parquet table), so SQL users can query them by name.
+
+A table may be published bucketed by one column (the vault tables are, by
+their entity hash key). Tables bucketed alike on a join key are joined
+without a shuffle of either side, and an incremental load's anti join on
+stored hashes shuffles only the new rows. A new table gets the session
+setting ``spark.ledgerhouse.buckets`` buckets, or as many as the session's
+shuffle partitions, which a cluster sizes to its data; an append keeps the
+stored table's count. Bucketing needs the catalog, so an unregistered
+warehouse writes plain Parquet.
 """
 
 from __future__ import annotations
@@ -22,6 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.ledgerhouse.warehouse.dir"
+BUCKETS_SETTING = "spark.ledgerhouse.buckets"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,7 +72,27 @@ class Warehouse:
         """A fresh folder under the warehouse for one run's staged data."""
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
 
+    def table_name(self, zone: str, name: str) -> str:
+        return f"`{zone}`.`{name}`"
+
+    def buckets(self, zone: str | None = None, name: str | None = None) -> int:
+        """Bucket count of a stored table, else of a new one."""
+        if zone and name and self._registered(zone, name):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(zone, name)}").where(
+                "col_name = 'Num Buckets'").collect()
+            if rows:
+                return int(rows[0]["data_type"])
+        value = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
+        return int(value)
+
+    def _registered(self, zone: str, name: str) -> bool:
+        return self.register and self.spark.catalog.tableExists(f"{zone}.{name}")
+
     def read(self, zone: str, name: str) -> DataFrame:
+        """The table as stored; through the catalog when registered, so a
+        bucketed table keeps its bucketing for the plans that read it."""
+        if self._registered(zone, name):
+            return self.spark.table(self.table_name(zone, name))
         return self.spark.read.parquet(self.path(zone, name))
 
     def exists(self, zone: str, name: str) -> bool:
@@ -72,27 +102,44 @@ class Warehouse:
         except Exception:
             return False
 
-    def _catalog(self, zone: str, name: str, path: str) -> None:
+    def _catalog(self, zone: str, name: str, path: str, bucket_by: str | None = None) -> None:
         if not self.register:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
         self.spark.sql(f"DROP TABLE IF EXISTS `{zone}`.`{name}`")
+        clustered = f" CLUSTERED BY (`{bucket_by}`) INTO {self.buckets()} BUCKETS" if bucket_by else ""
         self.spark.sql(
-            f"CREATE TABLE `{zone}`.`{name}` USING parquet LOCATION '{path}'"
+            f"CREATE TABLE `{zone}`.`{name}` USING parquet{clustered} LOCATION '{path}'"
         )
 
-    def publish(self, df: DataFrame, zone: str, name: str, mode: str = "overwrite") -> tuple[DataFrame, int]:
+    def publish(self, df: DataFrame, zone: str, name: str, mode: str = "overwrite",
+                bucket_by: str | None = None) -> tuple[DataFrame, int]:
         """Write ``df`` as ``<zone>/<name>`` and return the table and its row count.
 
         ``overwrite`` replaces exactly this table; ``append`` adds files to it.
         The row count is observed while writing, so the data is scanned once.
+        With ``bucket_by`` (and a registered warehouse) the table is bucketed
+        by that column; rows are first hash-partitioned into exactly one task
+        per bucket, so each write adds one file per bucket.
         """
         path = self.path(zone, name)
         obs = Observation(f"{zone}_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if bucket_by and self.register:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
+            if mode == "append" and not self._registered(zone, name) and self.exists(zone, name):
+                self._catalog(zone, name, path, bucket_by)
+            n = self.buckets(zone, name) if mode == "append" else self.buckets()
+            (
+                observed.repartition(n, bucket_by).write.mode(mode).format("parquet")
+                .bucketBy(n, bucket_by).option("path", path).saveAsTable(f"{zone}.{name}")
+            )
+            rows = int(obs.get["rows"])
+            return self.read(zone, name), rows
+        observed.write.mode(mode).parquet(path)
         rows = int(obs.get["rows"])
         self._catalog(zone, name, path)
-        return self.spark.read.parquet(path), rows
+        return self.read(zone, name), rows
 
     def replace(self, df: DataFrame, zone: str, name: str) -> tuple[DataFrame, int]:
         """Overwrite ``<zone>/<name>`` with a result computed from the table itself.

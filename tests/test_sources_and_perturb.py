@@ -47,6 +47,31 @@ def test_publish_replaces_and_appends(spark):
     assert spark.table("curated.t").count() == 5
 
 
+def test_bucketed_tables_append_and_join_without_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, root=tempfile.mkdtemp(prefix="wh-"), register=True)
+    keys = spark.range(40).select(F.md5(F.col("id").cast("string")).alias("hk"), "id")
+    wh.publish(keys.where("id < 30"), "bkt", "left_t", bucket_by="hk")
+    wh.publish(keys.where("id >= 30"), "bkt", "left_t", mode="append", bucket_by="hk")
+    wh.publish(keys.select("hk", (F.col("id") * 2).alias("twice")), "bkt", "right_t", bucket_by="hk")
+    left, right = wh.read("bkt", "left_t"), wh.read("bkt", "right_t")
+    assert left.count() == 40 and wh.buckets("bkt", "left_t") == wh.buckets("bkt", "right_t")
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        joined = left.join(right, "hk")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.id, r.twice) for r in joined.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert rows == [(i, 2 * i) for i in range(40)]
+
+
 def test_deposit_faults_rates_and_reproducible(spark, sf):
     a = perturb_jobs.inject_deposit_faults(spark, sf)
     base = perturb_jobs.BankModel(spark, perturb_jobs.raw_from_tables(spark, sf, tables=["deposit_account"])).get(
