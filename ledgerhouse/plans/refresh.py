@@ -12,10 +12,14 @@ those and keeps every other stored row:
      now also linked to another customer);
    * every month of the events of customers new to the customer hub (their
      events were orphans before and now count).
-2. Events of the touched months only: the month range is pushed into the
-   satellite scan as a literal filter, the events are aggregated to a
+2. Events of the touched months only: once each event's newest version is
+   chosen (a window over the satellite, which needs no shuffle when the
+   satellite is stored bucketed by its hash key), events outside the
+   touched month range are dropped, the rest are aggregated to a
    customer-day grain (which collapses a busy customer map-side) and only
-   then semi-joined to the touched customer-months.
+   then semi-joined to the touched customer-months. The range cannot be
+   applied before the newest version is chosen: an older version inside it
+   would stand in for a newer one outside.
 3. The stored fact loses the touched rows, gains the recomputed ones, and
    every kept row gets its customer's current ``customer_sk`` (a new
    customer version changes it in every month).
