@@ -252,3 +252,29 @@ def test_assign_from_lookup_against_brute_force(spark):
                 return code
 
     assert got == {i: pick(u) for i, u in enumerate(draws)}
+
+
+def test_hash_key_matches_python_md5(spark):
+    import hashlib
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Letters, digits, padding, separators and Vietnamese letters with diacritics; long values test the cut.
+    alphabet = st.sampled_from(list("abcXYZ019 _-|^\t") + list("ăâđêôơưàáảãạĂÂĐÊÔƠƯ"))
+    value = st.one_of(st.none(), st.text(alphabet, max_size=300))
+
+    def expected(parts, upper):
+        text = "||".join("^^" if p is None else p[:255] for p in parts)
+        return hashlib.md5((text.upper() if upper else text).encode("utf-8")).hexdigest().upper()
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(value, value), min_size=1, max_size=25))
+    def check(rows):
+        df = spark.createDataFrame(rows, "a string, b string")
+        got = df.select("a", "b", hash_key(df, "a", "b").alias("k"), hash_diff(df, "a", "b").alias("d")).collect()
+        for r in got:
+            assert r.k == expected((r.a, r.b), True)
+            assert r.d == expected((r.a, r.b), False)
+
+    check()
