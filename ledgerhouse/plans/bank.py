@@ -289,8 +289,11 @@ class BankModel:
     def customers(self) -> DataFrame:
         return FX.current_customers(self.get("hub_customer"), self.get("dim_customer"))
 
-    def fact_transactions(self) -> DataFrame:
+    def fact_transactions(self, only: DataFrame | None = None) -> DataFrame:
+        """Transaction-grain fact; ``only`` (a ``transaction_hk`` column) limits it to those transactions."""
         sat = self.current("sat_transaction_details", ["transaction_hk"])
+        if only is not None:
+            sat = sat.join(only.select("transaction_hk"), "transaction_hk", "left_semi")
         hubt = self.get("hub_transaction").select("transaction_hk", "txn_id")
         df = sat.join(hubt, "transaction_hk", "inner")
         df = FX.resolve_customer(df, "transaction_hk", self.get("lnk_customer_transaction"), self.customers())

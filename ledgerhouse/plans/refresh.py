@@ -1,4 +1,10 @@
-"""Incremental refresh of the monthly activity fact after a vault load.
+"""Incremental refresh of mart facts after a vault load.
+
+The transaction fact is refreshed per transaction: the transactions a load
+touched (see ``touched_entities``) are recomputed, every other stored row is
+kept with its customer's current key.
+
+The monthly activity fact is refreshed per customer-month, as follows.
 
 A full rebuild of ``fact_activity_monthly`` aggregates every stored app
 event, the largest table of the warehouse. After an incremental vault load
@@ -94,7 +100,6 @@ def refresh_activity_monthly(model: BankModel, stored_fact: DataFrame, load_ts:
     is the fact as published before the load.
     """
     touched = touched_activity_months(model, load_ts)
-    customers = model.customers().select("customer_hk", "customer_id", "customer_sk")
     hubc = model.get("hub_customer").select("customer_hk", "customer_number")
 
     bounds = _month_bounds(touched)
@@ -110,8 +115,55 @@ def refresh_activity_monthly(model: BankModel, stored_fact: DataFrame, load_ts:
     touched_ids = touched.join(hubc, "customer_hk").select(
         F.col("customer_number").alias("customer_id"), "activity_month")
     kept = stored_fact.join(touched_ids, ["customer_id", "activity_month"], "left_anti")
-    kept = kept.drop("customer_sk").join(customers.select("customer_id", "customer_sk"), "customer_id", "left")
-    return kept.select(*fresh.columns).unionByName(fresh)
+    return _current_customer_keys(kept, model).select(*fresh.columns).unionByName(fresh)
+
+
+def touched_entities(model: BankModel, satellite: str, link: str, hk: str, load_ts: dt.datetime) -> DataFrame:
+    """Entity hashes whose fact rows a load can change: entities with a new
+    satellite version or a new link row, and entities linked to customers
+    new to the customer hub (their customer was unknown before)."""
+    new = F.col("load_ts") == F.lit(load_ts)
+    sat = model.get(satellite).select(hk, "load_ts")
+    lnk = model.get(link).select(hk, "customer_hk", "load_ts")
+    new_customers = model.get("hub_customer").where(new).select("customer_hk")
+    return (
+        sat.where(new).select(hk)
+        .unionByName(lnk.where(new).select(hk))
+        .unionByName(lnk.join(new_customers, "customer_hk", "left_semi").select(hk))
+        .distinct()
+    )
+
+
+def _current_customer_keys(kept: DataFrame, model: BankModel) -> DataFrame:
+    """Kept fact rows with their customer's current ``customer_sk``."""
+    customers = model.customers().select("customer_id", "customer_sk")
+    return kept.drop("customer_sk").join(customers, "customer_id", "left")
+
+
+def refresh_transactions(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The transaction fact after a load, recomputing only touched transactions.
+
+    The fact's surrogate is the hash of the transaction id, which is the
+    transaction hash key, so touched rows are replaced by key; every kept
+    row gets its customer's current ``customer_sk``.
+    """
+    touched = touched_entities(model, "sat_transaction_details", "lnk_customer_transaction", "transaction_hk",
+                               load_ts)
+    fresh = model.fact_transactions(only=touched)
+    kept = stored_fact.join(touched.withColumnRenamed("transaction_hk", "fact_txn_sk"), "fact_txn_sk", "left_anti")
+    return _current_customer_keys(kept, model).select(*fresh.columns).unionByName(fresh)
+
+
+TRANSACTION_VAULT = ("hub_customer", "sat_customer_details", "hub_transaction", "lnk_customer_transaction",
+                     "sat_transaction_details")
+
+
+def refresh_published_transactions(spark: SparkSession, wh: Warehouse, load_ts: dt.datetime,
+                                   as_of: dt.date = B.AS_OF) -> tuple[DataFrame, int]:
+    """Refresh ``mart.fact_transactions`` in ``wh`` after the vault load of ``load_ts``."""
+    model = stored_vault_model(spark, wh, load_ts, as_of, TRANSACTION_VAULT)
+    fresh = refresh_transactions(model, wh.read("mart", "fact_transactions"), load_ts)
+    return wh.replace(fresh, "mart", "fact_transactions")
 
 
 # Vault tables the monthly activity fact reads.
