@@ -40,6 +40,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import string_key
 from ..operators import vault as V
 from ..sources.warehouse import Warehouse
 from . import bank as B
@@ -140,15 +141,37 @@ def _current_customer_keys(kept: DataFrame, model: BankModel) -> DataFrame:
     return kept.drop("customer_sk").join(customers, "customer_id", "left")
 
 
+def grown_lookup_keys(sat: DataFrame, code: str, attribute: str, load_ts: dt.datetime) -> DataFrame:
+    """``_sk`` of lookup codes that gained a row in their dimension with this load.
+
+    A lookup dimension has one row per (code, attribute) spelling group, so a
+    code gaining a second attribute spelling gains a dimension row, and every
+    fact row joined to that code is repeated once more.
+    """
+    def groups(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(code).isNotNull()).select(
+            string_key(code).alias("_sk"), F.upper(F.col(attribute)).alias("_attr")).distinct()
+
+    before = groups(sat.where(F.col("load_ts") < F.lit(load_ts)))
+    after = groups(sat)
+    same = (after["_sk"] == before["_sk"]) & after["_attr"].eqNullSafe(before["_attr"])
+    return after.join(before, same, "left_anti").select("_sk").distinct()
+
+
 def refresh_transactions(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """The transaction fact after a load, recomputing only touched transactions.
 
-    The fact's surrogate is the hash of the transaction id, which is the
-    transaction hash key, so touched rows are replaced by key; every kept
-    row gets its customer's current ``customer_sk``.
+    Touched are the transactions of ``touched_entities`` and those of banks
+    whose dimension gained a row (their fact rows multiply). The fact's
+    surrogate is the hash of the transaction id, which is the transaction
+    hash key, so touched rows are replaced by key; every kept row gets its
+    customer's current ``customer_sk``.
     """
+    sat = model.current("sat_transaction_details", ["transaction_hk"])
+    grown = grown_lookup_keys(model.get("sat_transaction_details"), "fin_inst_id", "fin_inst_name", load_ts)
+    of_grown_banks = sat.join(grown, string_key("fin_inst_id") == F.col("_sk"), "left_semi").select("transaction_hk")
     touched = touched_entities(model, "sat_transaction_details", "lnk_customer_transaction", "transaction_hk",
-                               load_ts)
+                               load_ts).unionByName(of_grown_banks).distinct()
     fresh = model.fact_transactions(only=touched)
     kept = stored_fact.join(touched.withColumnRenamed("transaction_hk", "fact_txn_sk"), "fact_txn_sk", "left_anti")
     return _current_customer_keys(kept, model).select(*fresh.columns).unionByName(fresh)
