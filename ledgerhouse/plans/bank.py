@@ -291,9 +291,7 @@ class BankModel:
 
     def fact_transactions(self, only: DataFrame | None = None) -> DataFrame:
         """Transaction-grain fact; ``only`` (a ``transaction_hk`` column) limits it to those transactions."""
-        sat = self.current("sat_transaction_details", ["transaction_hk"])
-        if only is not None:
-            sat = sat.join(only.select("transaction_hk"), "transaction_hk", "left_semi")
+        sat = self._only(self.current("sat_transaction_details", ["transaction_hk"]), "transaction_hk", only)
         hubt = self.get("hub_transaction").select("transaction_hk", "txn_id")
         df = sat.join(hubt, "transaction_hk", "inner")
         df = FX.resolve_customer(df, "transaction_hk", self.get("lnk_customer_transaction"), self.customers())
@@ -313,8 +311,12 @@ class BankModel:
             "is_amount_suspect", "is_lv_mismatch", "is_timestamp_null",
         )
 
-    def fact_account_snapshot(self) -> DataFrame:
-        sat = self.current("sat_account_details", ["account_hk", "snapshot_month"])
+    def _only(self, sat: DataFrame, hk: str, only: DataFrame | None) -> DataFrame:
+        return sat if only is None else sat.join(only.select(hk), hk, "left_semi")
+
+    def fact_account_snapshot(self, only: DataFrame | None = None) -> DataFrame:
+        """Account-month snapshot fact; ``only`` (an ``account_hk`` column) limits it to those accounts."""
+        sat = self._only(self.current("sat_account_details", ["account_hk", "snapshot_month"]), "account_hk", only)
         huba = self.get("hub_account").select("account_hk", "account_id")
         df = sat.join(huba, "account_hk", "inner")
         df = FX.resolve_customer(df, "account_hk", self.get("lnk_customer_account"), self.customers())
@@ -329,8 +331,10 @@ class BankModel:
             F.when(t == "TERM_DEPOSIT", F.col("balance")).alias("term_deposit_balance"),
         )
 
-    def fact_card_snapshot(self) -> DataFrame:
-        latest = V.latest_version(self.get("sat_card_details"), "card_hk", ["branch_name"])
+    def fact_card_snapshot(self, only: DataFrame | None = None) -> DataFrame:
+        """Latest state per card; ``only`` (a ``card_hk`` column) limits it to those cards."""
+        sat = self._only(self.get("sat_card_details"), "card_hk", only)
+        latest = V.latest_version(sat, "card_hk", ["branch_name"])
         hubc = self.get("hub_card").select("card_hk", "card_id")
         df = latest.join(hubc, "card_hk", "inner")
         df = FX.resolve_customer(df, "card_hk", self.get("lnk_customer_card"), self.customers())
@@ -348,8 +352,10 @@ class BankModel:
             F.datediff(F.lit(self.as_of), F.col("issue_date")).alias("days_since_issue"),
         )
 
-    def fact_loan_snapshot(self) -> DataFrame:
-        latest = V.latest_version(self.get("sat_loan_details"), "loan_hk", ["branch_name"])
+    def fact_loan_snapshot(self, only: DataFrame | None = None) -> DataFrame:
+        """Latest state per loan; ``only`` (a ``loan_hk`` column) limits it to those loans."""
+        sat = self._only(self.get("sat_loan_details"), "loan_hk", only)
+        latest = V.latest_version(sat, "loan_hk", ["branch_name"])
         latest = latest.where(F.col("loan_amount_flag") != "NEGATIVE")
         hubl = self.get("hub_loan").select("loan_hk", "loan_id")
         df = latest.join(hubl, "loan_hk", "inner")

@@ -1,7 +1,9 @@
 """Incremental refresh of mart facts after a vault load.
 
-The transaction fact is refreshed per transaction: the transactions a load
-touched (see ``touched_entities``) are recomputed, every other stored row is
+The transaction, account, card and loan facts are refreshed per entity: the
+entities a load touched (new satellite versions, new links, customers new
+to the hub, and entities of lookup codes whose dimension gained a row, since
+such a row multiplies fact rows) are recomputed, every other stored row is
 kept with its customer's current key.
 
 The monthly activity fact is refreshed per customer-month, as follows.
@@ -36,6 +38,7 @@ The result equals a full rebuild over the appended vault.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,35 +161,93 @@ def grown_lookup_keys(sat: DataFrame, code: str, attribute: str, load_ts: dt.dat
     return after.join(before, same, "left_anti").select("_sk").distinct()
 
 
-def refresh_transactions(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """The transaction fact after a load, recomputing only touched transactions.
-
-    Touched are the transactions of ``touched_entities`` and those of banks
-    whose dimension gained a row (their fact rows multiply). The fact's
-    surrogate is the hash of the transaction id, which is the transaction
-    hash key, so touched rows are replaced by key; every kept row gets its
-    customer's current ``customer_sk``.
+@dataclass(frozen=True)
+class EntityFact:
+    """How one entity-grain fact is refreshed: its satellite, link, hub,
+    hash key and id column, and the lookup dimensions whose extra rows
+    multiply its rows, as (satellites the lookup reads, code, attribute)."""
+
+    satellite: str
+    link: str
+    hub: str
+    hk: str
+    key: str
+    lookups: tuple = ()
+    vault: tuple = ()
+
+
+_BRANCHES = (("sat_card_details", "sat_loan_details"), "branch_code", "branch_name")
+_CUSTOMER_VAULT = ("hub_customer", "sat_customer_details")
+
+ENTITY_FACTS = {
+    "fact_transactions": EntityFact(
+        "sat_transaction_details", "lnk_customer_transaction", "hub_transaction", "transaction_hk", "txn_id",
+        ((("sat_transaction_details",), "fin_inst_id", "fin_inst_name"),),
+        (*_CUSTOMER_VAULT, "hub_transaction", "lnk_customer_transaction", "sat_transaction_details")),
+    "fact_account_snapshot": EntityFact(
+        "sat_account_details", "lnk_customer_account", "hub_account", "account_hk", "account_id", (),
+        (*_CUSTOMER_VAULT, "hub_account", "lnk_customer_account", "sat_account_details")),
+    "fact_card_snapshot": EntityFact(
+        "sat_card_details", "lnk_customer_card", "hub_card", "card_hk", "card_id", (_BRANCHES,),
+        (*_CUSTOMER_VAULT, "hub_card", "lnk_customer_card", "sat_card_details", "sat_loan_details")),
+    "fact_loan_snapshot": EntityFact(
+        "sat_loan_details", "lnk_customer_loan", "hub_loan", "loan_hk", "loan_id", (_BRANCHES,),
+        (*_CUSTOMER_VAULT, "hub_loan", "lnk_customer_loan", "sat_loan_details", "sat_card_details")),
+}
+
+TRANSACTION_VAULT = ENTITY_FACTS["fact_transactions"].vault
+
+
+def touched_for_fact(model: BankModel, fact: str, load_ts: dt.datetime) -> DataFrame:
+    """Entity hashes whose rows of ``fact`` a load can change: ``touched_entities``
+    plus the entities of lookup codes whose dimension gained a row."""
+    spec = ENTITY_FACTS[fact]
+    touched = touched_entities(model, spec.satellite, spec.link, spec.hk, load_ts)
+    own = model.get(spec.satellite)
+    for satellites, code, attribute in spec.lookups:
+        rows = None
+        for name in satellites:
+            part = model.get(name).select(code, attribute, "load_ts")
+            rows = part if rows is None else rows.unionByName(part)
+        grown = grown_lookup_keys(rows, code, attribute, load_ts)
+        of_grown = own.join(grown, string_key(code) == F.col("_sk"), "left_semi").select(spec.hk)
+        touched = touched.unionByName(of_grown)
+    return touched.distinct()
+
+
+def refresh_entity_fact(model: BankModel, fact: str, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """An entity-grain fact after a load, recomputing only touched entities.
+
+    Every stored row of a touched entity is replaced by its recomputed rows
+    (matched on the entity id, which the fact carries); every kept row gets
+    its customer's current ``customer_sk``.
     """
-    sat = model.current("sat_transaction_details", ["transaction_hk"])
-    grown = grown_lookup_keys(model.get("sat_transaction_details"), "fin_inst_id", "fin_inst_name", load_ts)
-    of_grown_banks = sat.join(grown, string_key("fin_inst_id") == F.col("_sk"), "left_semi").select("transaction_hk")
-    touched = touched_entities(model, "sat_transaction_details", "lnk_customer_transaction", "transaction_hk",
-                               load_ts).unionByName(of_grown_banks).distinct()
-    fresh = model.fact_transactions(only=touched)
-    kept = stored_fact.join(touched.withColumnRenamed("transaction_hk", "fact_txn_sk"), "fact_txn_sk", "left_anti")
+    spec = ENTITY_FACTS[fact]
+    touched = touched_for_fact(model, fact, load_ts)
+    fresh = getattr(model, fact)(only=touched)
+    ids = touched.join(model.get(spec.hub).select(spec.hk, spec.key), spec.hk).select(spec.key)
+    kept = stored_fact.join(ids, spec.key, "left_anti")
     return _current_customer_keys(kept, model).select(*fresh.columns).unionByName(fresh)
 
 
-TRANSACTION_VAULT = ("hub_customer", "sat_customer_details", "hub_transaction", "lnk_customer_transaction",
-                     "sat_transaction_details")
+def refresh_transactions(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The transaction fact after a load, recomputing only touched transactions."""
+    return refresh_entity_fact(model, "fact_transactions", stored_fact, load_ts)
+
+
+def refresh_published_fact(spark: SparkSession, wh: Warehouse, fact: str, load_ts: dt.datetime,
+                           as_of: dt.date = B.AS_OF) -> tuple[DataFrame, int]:
+    """Refresh ``mart.<fact>`` in ``wh`` after the vault load of ``load_ts``;
+    the republished fact and its row count."""
+    model = stored_vault_model(spark, wh, load_ts, as_of, ENTITY_FACTS[fact].vault)
+    fresh = refresh_entity_fact(model, fact, wh.read("mart", fact), load_ts)
+    return wh.replace(fresh, "mart", fact)
 
 
 def refresh_published_transactions(spark: SparkSession, wh: Warehouse, load_ts: dt.datetime,
                                    as_of: dt.date = B.AS_OF) -> tuple[DataFrame, int]:
     """Refresh ``mart.fact_transactions`` in ``wh`` after the vault load of ``load_ts``."""
-    model = stored_vault_model(spark, wh, load_ts, as_of, TRANSACTION_VAULT)
-    fresh = refresh_transactions(model, wh.read("mart", "fact_transactions"), load_ts)
-    return wh.replace(fresh, "mart", "fact_transactions")
+    return refresh_published_fact(spark, wh, "fact_transactions", load_ts, as_of)
 
 
 # Vault tables the monthly activity fact reads.
