@@ -141,7 +141,7 @@ class Warehouse:
         self._catalog(zone, name, path)
         return self.read(zone, name), rows
 
-    def replace(self, df: DataFrame, zone: str, name: str) -> tuple[DataFrame, int]:
+    def replace(self, df: DataFrame, zone: str, name: str, bucket_by: str | None = None) -> tuple[DataFrame, int]:
         """Overwrite ``<zone>/<name>`` with a result computed from the table itself.
 
         A plan cannot overwrite the folder it reads, so the result is first
@@ -150,7 +150,7 @@ class Warehouse:
         """
         staged = self.scratch(f"{zone}-{name}")
         df.write.mode("errorifexists").parquet(staged)
-        out = self.publish(self.spark.read.parquet(staged), zone, name)
+        out = self.publish(self.spark.read.parquet(staged), zone, name, bucket_by=bucket_by)
         self._remove_own(staged)
         return out
 

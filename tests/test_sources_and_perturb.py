@@ -72,6 +72,24 @@ def test_bucketed_tables_append_and_join_without_shuffle(spark):
     assert rows == [(i, 2 * i) for i in range(40)]
 
 
+def test_replace_merges_appended_files_and_keeps_buckets(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, root=tempfile.mkdtemp(prefix="wh-"), register=True)
+    keys = spark.range(100).select(F.md5(F.col("id").cast("string")).alias("hk"), "id")
+    wh.publish(keys.where("id < 50"), "bkt", "merged", bucket_by="hk")
+    for lo in (50, 60, 70):
+        wh.publish(keys.where(f"id >= {lo} AND id < {lo + 10}"), "bkt", "merged", mode="append", bucket_by="hk")
+    buckets = wh.buckets("bkt", "merged")
+    assert len(glob.glob(wh.path("bkt", "merged") + "/*.parquet")) > buckets
+    df, n = wh.replace(wh.read("bkt", "merged"), "bkt", "merged", bucket_by="hk")
+    assert n == 80 and sorted(r.id for r in df.collect()) == list(range(80))
+    assert len(glob.glob(wh.path("bkt", "merged") + "/*.parquet")) <= buckets
+    assert wh.buckets("bkt", "merged") == buckets
+
+
 def test_deposit_faults_rates_and_reproducible(spark, sf):
     a = perturb_jobs.inject_deposit_faults(spark, sf)
     base = perturb_jobs.BankModel(spark, perturb_jobs.raw_from_tables(spark, sf, tables=["deposit_account"])).get(
