@@ -83,11 +83,11 @@ def masked(text: np.ndarray, mask: str) -> np.ndarray:
 def best_overlap(same: np.ndarray, similarity: float) -> tuple[int, int]:
     """The longest stretch that starts and ends with an equal word and has at least this share of equal words."""
     gain = np.concatenate([[0.0], np.cumsum(same - similarity)])
-    # A stretch i..j qualifies if gain[j] >= gain[i]; only new minima can start and new maxima (from the end) end one.
-    lowest = np.minimum.accumulate(gain)
-    best, start = (0, 0), 0
-    highest = np.maximum.accumulate(gain[::-1])[::-1]
-    end = 0
+    # A stretch i..j qualifies if gain[j] >= gain[i]. Both ends only move forward over the least gain up to a start and
+    # the greatest gain from an end on, so the longest stretch is found in one pass.
+    lowest = np.minimum.accumulate(np.where(np.append(same, False), gain, np.inf))
+    highest = np.maximum.accumulate(np.where(np.insert(same, 0, False), gain, -np.inf)[::-1])[::-1]
+    best, start, end = (0, 0), 0, 0
     while end < len(gain):
         if highest[end] >= lowest[start] - 1e-9:
             if end - start > best[1] - best[0]:
@@ -96,9 +96,9 @@ def best_overlap(same: np.ndarray, similarity: float) -> tuple[int, int]:
         else:
             start += 1
             end = max(end, start)
-    start, end = best
-    inside = np.flatnonzero(same[start:end])
-    return (start + int(inside[0]), start + int(inside[-1]) + 1) if len(inside) else (0, 0)
+            if start == len(gain):
+                break
+    return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, similarity: float = 0.8) -> DataFrame:
