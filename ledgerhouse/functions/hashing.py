@@ -42,7 +42,12 @@ def render_text(col: Column, data_type: DataType) -> Column:
         return F.substring(col, 1, MAX_TEXT)
     if isinstance(data_type, DateType):
         return F.date_format(col, "yyyy-MM-dd")
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+    if isinstance(data_type, TimestampNTZType):
+        # Formatting would pass through the session's time zone, which skips an hour a year.
+        text = col.cast("string")
+        return F.concat(F.split_part(text, F.lit("."), F.lit(1)), F.lit("."),
+                        F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 7, "0"))
+    if isinstance(data_type, TimestampType):
         return F.date_format(col, TIMESTAMP_TEXT)
     if isinstance(data_type, DecimalType):
         return col.cast("string")

@@ -10,6 +10,8 @@ fail the job).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -169,3 +171,8 @@ def category_mismatch(lv1: Column | str, lv2: Column | str, rules=MISMATCH_RULES
     for cat, prefix in rules:
         cond = cond | ((a == F.lit(cat)) & b.startswith(prefix))
     return F.when(cond, 1).otherwise(0).cast("int")
+
+
+def zoneless(value: dt.datetime) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

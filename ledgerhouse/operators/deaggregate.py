@@ -89,10 +89,14 @@ def spread_amount(avg: Column, seq: Column, n: Column) -> Column:
     arithmetic, so the mean over seq = 1..n is the average and every value
     stays within ±15% of it.
     """
-    num = (F.lit(17) * n + F.lit(6) * seq - F.lit(3)).cast("decimal(20,0)")
-    den = (F.lit(20) * n).cast("decimal(20,0)")
-    exact = avg.cast("decimal(18,2)") * num / den
-    return F.when(n == 1, avg.cast("decimal(18,2)")).otherwise(F.round(exact, 2).cast("decimal(18,2)"))
+    avg = avg.cast("decimal(18,2)")
+    num = (F.lit(17) * n + F.lit(6) * seq - F.lit(3)).cast("decimal(14,0)")
+    den = (F.lit(20) * n).cast("decimal(14,0)")
+    # Whole cents, rounded once: the division below has no remainder.
+    twice = F.abs(avg * 100).cast("decimal(18,0)") * num * 2 + den
+    cents = (twice - twice % (den * 2)) / (den * 2)
+    value = (F.when(avg < 0, -cents).otherwise(cents).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    return F.when(n == 1, avg).otherwise(value)
 
 
 def spread_date(month: Column, seq: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import string_key
+from ..functions.parsing import zoneless
 
 OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
 
@@ -26,7 +27,7 @@ def scd2(versions: DataFrame, key: str, start: str = "load_ts") -> DataFrame:
     return (
         versions.withColumn("_next", nxt)
         .withColumn("valid_from", F.col(start))
-        .withColumn("valid_to", F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("timestamp_ntz")))
+        .withColumn("valid_to", F.coalesce(F.col("_next"), zoneless(OPEN_END)))
         .withColumn("current_flag", F.when(F.col("_next").isNull(), 1).otherwise(0).cast("int"))
         .drop("_next")
     )

@@ -40,7 +40,7 @@ def stage(raw: DataFrame, columns: list[Col], record_source: str, load_ts: dt.da
             raise ValueError(f"unknown column kind {c.kind}")
         exprs.append(e.alias(c.name))
     exprs.append(F.lit(record_source).alias("record_source"))
-    exprs.append(F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"))
+    exprs.append(P.zoneless(load_ts).alias("load_ts"))
     return raw.select(*exprs)
 
 

@@ -19,8 +19,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from ..functions.hashing import hash_diff, hash_key, string_key
+from ..functions.parsing import zoneless
 
 
 def high_water_mark(existing: DataFrame | None, column: str = "load_ts"):
@@ -35,7 +37,10 @@ def high_water_filter(batch: DataFrame, existing: DataFrame | None, column: str
     mark = high_water_mark(existing, column)
     if mark is None:
         return batch
-    return batch.where(F.col(column) > F.lit(mark))
+    limit = F.lit(mark)
+    if isinstance(batch.schema[column].dataType, TimestampNTZType):
+        limit = zoneless(mark)
+    return batch.where(F.col(column) > limit)
 
 
 def _incremental(batch: DataFrame, existing: DataFrame | None, high_water: bool) -> DataFrame:

@@ -94,9 +94,8 @@ def build_warehouse(spark: SparkSession, folder: str, *, run_checks: bool = True
 
     wh = wh or Warehouse(spark)
     for zone in ("curated", "mart"):
-        for name in spark.catalog.listTables(zone) if spark.catalog.databaseExists(zone) else []:
-            spark.sql(f"DROP TABLE IF EXISTS `{zone}`.`{name.name}`")
-    raw = raw_from_tables(spark, folder)
+        wh.unregister(zone)
+    raw = raw_from_tables(spark, folder, wh)
     model = BankModel(spark, raw, load_ts, as_of)
     counts: list = []
     tables: dict[str, DataFrame] = {}

@@ -282,13 +282,16 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     only rows of the unknown customers are then semi-joined back to count
     their distinct entities.
     """
-    model = BankModel(spark, raw_from_tables(spark, folder))
+    model, wh = BankModel(spark, raw_from_tables(spark, folder)), Warehouse(spark)
     known = model.get("base_customer").select(F.upper("customer_number").alias("_cu")).distinct()
     parts = []
     for table, entity in ORPHAN_TABLES.items():
         staged = model.get(table).select(F.upper("customer_number").alias("_cu"), F.upper(entity).alias("_eu"))
         per_customer = staged.groupBy("_cu").agg(F.count(F.lit(1)).alias("_rows"))
-        unknown = per_customer.join(known, "_cu", "left_anti").select("_cu")
+        # Written first, so that its size is known: a few unknown customers are broadcast, and the table stays in place.
+        path = wh.scratch("unknown-customers")
+        per_customer.join(known, "_cu", "left_anti").select("_cu").write.parquet(path)
+        unknown = spark.read.schema("_cu string").parquet(path)
         orphan_rows = staged.join(unknown, staged["_cu"].eqNullSafe(unknown["_cu"]), "left_semi")
         parts.append(orphan_rows.agg(
             F.count(F.lit(1)).alias("orphan_rows"),

@@ -31,7 +31,7 @@ def _raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
 SEX_VARIANTS = {"M": ("M", "Male", "male", "1"), "F": ("F", "Female", "female", "2")}
 
 # Respellings of the active card status.
-STATUS_VARIANTS = ("ACTIVE", "Active", "active")
+STATUSES = ("ACTIVE", "BLOCKED", "EXPIRED")
 
 
 def inject_customer_faults(spark: SparkSession, folder: str, seed: int = FAULT_SEED) -> DataFrame:
@@ -88,8 +88,9 @@ def inject_card_faults(spark: SparkSession, folder: str, seed: int = FAULT_SEED)
     u = R.keyed_uniform(seed, "status", *k)
     status = F.when(u < 0.005, F.lit("BLOCKED")).when(u < 0.025, F.lit("EXPIRED")).otherwise(F.col("STATUS"))
     status = F.when(
-        (R.keyed_uniform(seed, "status_case", *k) < 0.25) & (F.upper(status) == "ACTIVE"),
-        R.pick(R.keyed_uniform(seed, "status_pick", *k), STATUS_VARIANTS),
+        (R.keyed_uniform(seed, "status_case", *k) < 0.25) & F.upper(status).isin(*STATUSES),
+        F.get(F.array(F.upper(status), F.initcap(status), F.lower(status)),
+              F.floor(R.keyed_uniform(seed, "status_pick", *k) * 3).cast("int")),
     ).otherwise(status)
     orphan_u = R.keyed_uniform(seed, "orphan", *k)
     orphan = F.concat(F.lit("CUST_ORPHAN_"), (F.lit(90000) + F.floor(R.keyed_uniform(seed, "orphan_no", *k) * 9999)).cast("string"))
@@ -107,7 +108,7 @@ def inject_loan_faults(spark: SparkSession, folder: str, seed: int = FAULT_SEED,
     key = F.col("LOAN_ID")
     amt = F.col("LOAN_AMOUNT")
     amt = R.inject_values(amt, R.keyed_uniform(seed, "amount_null", key), 0.01, F.lit(None).cast("string"))
-    neg = F.when(amt.startswith("-"), F.substring(amt, 2, 1000)).otherwise(F.concat(F.lit("-"), amt))
+    neg = F.when(amt.startswith("-"), F.substr(amt, F.lit(2))).otherwise(F.concat(F.lit("-"), amt))
     amt = F.when(R.keyed_uniform(seed, "amount_sign", key) < 0.005, neg).otherwise(amt)
     days = (F.lit(366) + F.floor(R.keyed_uniform(seed, "future_days", key) * 364)).cast("int")
     future = F.date_format(F.date_add(F.lit(as_of), days), "yyyy-MM-dd")
@@ -205,7 +206,7 @@ def enrich_loans_and_cards(spark: SparkSession, folder: str, seed: int = ENRICH_
                             list(zip(subtypes, SUBTYPE_WEIGHTS))) if subtypes else F.lit(None)
     card_ids = card_ids.select(
         "entity_id",
-        F.when(credit, F.lit("CREDIT_CARD")).otherwise(F.lit("DEBIT_CARD")).alias("entity_type"),
+        F.when(credit, F.lit("CREDIT_CARD")).when(F.col("_type") == "DEBIT", F.lit("DEBIT_CARD")).alias("entity_type"),
         F.when(credit, sub).alias("assigned_type"),
         F.when(credit, R.keyed_uniform(seed, "card_online", F.col("entity_id"))).alias("_online"),
         F.when(credit, F.lit(ONLINE_SHARE_CARDS)).alias("_share"),

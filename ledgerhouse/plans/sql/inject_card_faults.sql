@@ -1,6 +1,6 @@
 -- Card records with planted faults, each draw keyed by the whole row: 0.5%
--- BLOCKED and 2% EXPIRED status, a quarter of the active ones respelled as
--- ACTIVE, Active or active, and 0.5% pointed at an unknown customer
+-- BLOCKED and 2% EXPIRED status, a quarter respelled in upper, title
+-- or lower case, and 0.5% pointed at an unknown customer
 -- CUST_ORPHAN_<90000..99998>.
 WITH raw AS (
     SELECT
@@ -37,7 +37,7 @@ SELECT CARD_ID,
     CASE WHEN u_orphan < 0.005 THEN 'CUST_ORPHAN_' || CAST(90000 + CAST(floor(u_orphan_no * 9999) AS BIGINT) AS VARCHAR)
          ELSE CUSTOMER_NUMBER END AS CUSTOMER_NUMBER,
     CARD_TYPE, ISSUE_DATE,
-    CASE WHEN u_case < 0.25 AND upper(s1) = 'ACTIVE'
-         THEN ['ACTIVE', 'Active', 'active'][CAST(floor(u_pick * 3) AS INTEGER) + 1] ELSE s1 END AS STATUS,
+    CASE WHEN u_case < 0.25 AND upper(s1) IN ('ACTIVE', 'BLOCKED', 'EXPIRED')
+         THEN [upper(s1), upper(left(s1, 1)) || lower(substr(s1, 2)), lower(s1)][CAST(floor(u_pick * 3) AS INTEGER) + 1] ELSE s1 END AS STATUS,
     CARD_SUBTYPE, BRANCH_CODE, BRANCH_NAME
 FROM status

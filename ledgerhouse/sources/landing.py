@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.parsing import NA_TOKENS, raw_text
-from .warehouse import Warehouse
+from .warehouse import Warehouse, nothing_there
 
 # The source systems, their tables, and the landing folder of each table.
 SOURCE_SYSTEMS = {
@@ -58,6 +58,10 @@ CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": "\\", "quote": '"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# Rows per landing file, each of which one task reads back.
+MAX_FILE_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class SourceTable:
     system: str
@@ -121,6 +125,7 @@ def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str) -> int
         .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
+        .option("maxRecordsPerFile", MAX_FILE_ROWS)
         .csv(path)
     )
     return int(obs.get["rows"])
@@ -139,12 +144,12 @@ def extract_to_landing(spark: SparkSession, reader, wh: Warehouse,
     return spark.createDataFrame(rows, "source_system string, folder string, rows bigint")
 
 
-def read_landing(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame | None:
+def read_landing(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame | None:
     """All ``*.csv`` files under ``path`` as one all-text table; None if there are none.
 
-    Files are split across tasks unless ``multiline`` is set, which is needed
-    only when quoted values may hold line breaks (each file is then read by
-    one task).
+    Quoted values may hold line breaks, so each file is read by one task; the
+    landing writer keeps files small enough for that. Extracts known to hold
+    no line breaks can be split further with ``multiline=False``.
     """
     try:
         df = (
@@ -159,8 +164,10 @@ def read_landing(spark: SparkSession, path: str, multiline: bool = False) -> Dat
         if not df.columns:
             return None
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
 
 
 def to_raw(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:

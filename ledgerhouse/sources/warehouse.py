@@ -10,7 +10,9 @@ its own, as a test session would; a cluster session without one is refused,
 since a machine-local folder would not be visible to the executors.
 
 Tables are also registered in the session catalog as ``<zone>.<name>``
-(an external Parquet table), so SQL users can query them by name.
+(an external Parquet table), so SQL users can query them by name. A name that
+the catalog already has for a table stored elsewhere is left alone: the new
+table is then plain Parquet, read by its path.
 
 A table may be published bucketed by one column (the vault tables are, by
 their entity hash key). Tables bucketed alike on a join key are joined
@@ -27,6 +29,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because the path is missing or holds no data files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class Warehouse:
     """Zones of published Parquet tables under one shared root folder."""
 
@@ -85,8 +93,33 @@ class Warehouse:
         value = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions")
         return int(value)
 
+    def _location(self, zone: str, name: str) -> str | None:
+        """Where the catalog's table of this name is stored; None without one."""
+        if not self.spark.catalog.tableExists(f"{zone}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(zone, name)}").where(
+            "col_name = 'Location'").collect()
+        return self._qualified(rows[0]["data_type"]) if rows else ""
+
+    def _qualified(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.makeQualified(hpath).toString()
+
     def _registered(self, zone: str, name: str) -> bool:
-        return self.register and self.spark.catalog.tableExists(f"{zone}.{name}")
+        return self.register and self._location(zone, name) == self._qualified(self.path(zone, name))
+
+    def _free(self, zone: str, name: str) -> bool:
+        """Whether the catalog name may be used: it isn't taken by a table stored elsewhere."""
+        return self.register and self._location(zone, name) in (None, self._qualified(self.path(zone, name)))
+
+    def unregister(self, zone: str) -> None:
+        """Drop the catalog entries of this warehouse's tables in a zone; files and other tables stay."""
+        if self.register and self.spark.catalog.databaseExists(zone):
+            for table in self.spark.catalog.listTables(zone):
+                if not table.isTemporary and self._registered(zone, table.name):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(zone, table.name)}")
 
     def read(self, zone: str, name: str) -> DataFrame:
         """The table as stored; through the catalog when registered, so a
@@ -99,11 +132,13 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(zone, name)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if nothing_there(error):
+                return False
+            raise
 
     def _catalog(self, zone: str, name: str, path: str, bucket_by: str | None = None) -> None:
-        if not self.register:
+        if not self._free(zone, name):
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
         self.spark.sql(f"DROP TABLE IF EXISTS `{zone}`.`{name}`")
@@ -124,19 +159,19 @@ class Warehouse:
         """
         path = self.path(zone, name)
         obs = Observation(f"{zone}_{name}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if bucket_by and self.register:
+        rows_written = F.count(F.lit(1)).alias("rows")
+        if bucket_by and self._free(zone, name):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
             if mode == "append" and not self._registered(zone, name) and self.exists(zone, name):
                 self._catalog(zone, name, path, bucket_by)
             n = self.buckets(zone, name) if mode == "append" else self.buckets()
             (
-                observed.repartition(n, bucket_by).write.mode(mode).format("parquet")
+                df.repartition(n, bucket_by).observe(obs, rows_written).write.mode(mode).format("parquet")
                 .bucketBy(n, bucket_by).option("path", path).saveAsTable(f"{zone}.{name}")
             )
             rows = int(obs.get["rows"])
             return self.read(zone, name), rows
-        observed.write.mode(mode).parquet(path)
+        df.observe(obs, rows_written).write.mode(mode).parquet(path)
         rows = int(obs.get["rows"])
         self._catalog(zone, name, path)
         return self.read(zone, name), rows
