@@ -35,7 +35,7 @@ SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
 
 
 class Block:
-    """The tokens of a block: distinct words in byte order, and each token's word, predecessor and document."""
+    """The tokens of a block: distinct words in order of appearance, and each token's word, predecessor and document."""
 
     def __init__(self, table: pa.Table):
         import pandas as pd
@@ -48,11 +48,7 @@ class Block:
             words.append(END)
             ends[n] = len(words)
         codes, found = pd.factorize(np.array(words + [START], object))
-        order = np.argsort(found)
-        rank = np.empty(len(found), np.int64)
-        rank[order] = np.arange(len(found))
-        self.words = found[order].tolist()
-        codes = rank[codes]
+        self.words = found.tolist()
         self.word, start = codes[:-1], codes[-1]
         self.owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
         self.before = np.concatenate([[start], self.word[:-1]])
