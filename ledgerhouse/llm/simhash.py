@@ -1,9 +1,10 @@
 """Near-duplicates by SimHash, with fingerprints matched through their per-segment bit counts.
 
-A 64-bit fingerprint is cut into 16 segments of 4 bits and mapped to the vector of their bit counts. Flipping one bit
+A 64-bit fingerprint is cut into 32 segments of 2 bits and mapped to the vector of their bit counts. Flipping one bit
 moves the vector by one step, so the Manhattan distance of two vectors is a lower bound of the fingerprints' bit
 distance. Two vectors at most two steps apart both lie within one step of a common grid point: each fingerprint enters
-its own point and the 32 next to it, and only those that meet another at some point can have a partner.
+its own point and the 64 next to it, and only those that meet another at some point can have a partner. (Longer
+segments have fewer neighbours, but then unrelated fingerprints meet as well, and ever more often as a corpus grows.)
 
 The survivors are verified exactly, and without listing pairs: two fingerprints differ in at most two bits if and
 only if some value is at most one bit away from both. All fingerprints around such a value are linked to the smallest
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.llm.common import stage
 from ledgerhouse.llm.components import connected_components
 
-SEGMENTS, WIDTH = 16, 4
+SEGMENTS = 32
 SPLIT = str.maketrans("\t\n\v\f\r", "     ")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Shingles whose hashes are counted at a time, so that a long text needs no more memory than a short one.
@@ -63,12 +64,14 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 def grid_point(value: str = "value"):
-    """The bit counts of a fingerprint's 16 segments, 4 bits for each, all plus one so that neighbours stay positive."""
-    odd, low = F.lit(0x5555555555555555), F.lit(0x3333333333333333)
+    """The bit counts of a fingerprint's 32 segments, 2 bits for each."""
+    odd = F.lit(0x5555555555555555)
     even, high = F.col(value).bitwiseAND(odd), F.shiftrightunsigned(value, 1).bitwiseAND(odd)
-    # Sums of two bits, put together without carrying, then sums of two of these.
-    pairs = even.bitwiseXOR(high).bitwiseOR(F.shiftleft(even.bitwiseAND(high), 1))
-    return pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low) + F.lit(0x1111111111111111)
+    return even.bitwiseXOR(high).bitwiseOR(F.shiftleft(even.bitwiseAND(high), 1))
+
+
+def _signed(number: int) -> int:
+    return number - 2**64 if number >= 2**63 else number
 
 
 def _each(numbers: list[int]):
@@ -77,13 +80,14 @@ def _each(numbers: list[int]):
 
 def links(values: DataFrame) -> DataFrame:
     """Pairs (a, b) that join all distinct fingerprints at most two bits apart into the same components."""
-    steps = [0, *(sign << WIDTH * i for i in range(SEGMENTS) for sign in (-1, 1))]
+    # Modulo 4, a count c has the neighbours c ^ 1 and c ^ 3.
+    steps = [0, *(_signed(x << 2 * i) for i in range(SEGMENTS) for x in (1, 3))]
     entries = values.select("value", grid_point().alias("own"), _each(steps).alias("step"))
-    entries = entries.select("value", (F.col("own") + F.col("step")).alias("point"))
+    entries = entries.select("value", F.col("own").bitwiseXOR(F.col("step")).alias("point"))
     crowded = entries.groupBy("point").agg(F.min("value").alias("least"), F.max("value").alias("most"))
     crowded = crowded.where("least <> most").select("point")
     close = stage(entries.join(crowded, "point").select("value").distinct(), "simhash-candidates")
-    around = close.select("value", _each([0, *(1 << i for i in range(63)), -(2**63)]).alias("flip"))
+    around = close.select("value", _each([0, *(_signed(1 << i) for i in range(64))]).alias("flip"))
     around = around.select("value", F.col("value").bitwiseXOR(F.col("flip")).alias("middle"))
     least = around.groupBy("middle").agg(F.min("value").alias("a"), F.max("value").alias("most")).where("a <> most")
     return around.join(least, "middle").where("value <> a").select("a", F.col("value").alias("b")).distinct()

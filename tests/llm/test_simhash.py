@@ -77,4 +77,4 @@ def test_links_join_exactly_the_close_values(spark):
         for j in range(i):
             assert (found[i] == found[j]) == (label[v] == label[signed[j]])
     point = table.select("value", F.hex(grid_point()).alias("point")).collect()
-    assert all(r.point == "".join(f"{(r.value >> 4 * i & 15).bit_count() + 1:x}" for i in range(15, -1, -1)) for r in point)
+    assert all(int(r.point, 16) == sum((r.value >> 2 * i & 3).bit_count() << 2 * i for i in range(32)) for r in point)
