@@ -17,14 +17,15 @@ from ledgerhouse.llm.mixing import mix_sources
 from ledgerhouse.llm.simhash import drop_near_copies
 from ledgerhouse.llm.token_files import token_layout
 
-#: A document whose likeliest language has a lower probability than this is in no language that was learned.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter and those that resemble none of the languages labelled in the corpus."""
-    judged = predict_languages(docs, fit_languages(docs))
-    return judged.where((judged["lang_pred"] != "und") & (judged["score"] >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    """Drops documents that are in no language at all (und).
+
+    A low score is no reason to drop one: texts that mix languages have it too. If the corpus has no language labels
+    to learn from, nothing is dropped.
+    """
+    net = fit_languages(docs)
+    return predict_languages(docs, net).where("lang_pred <> 'und'").select(*docs.columns) if net else docs
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
