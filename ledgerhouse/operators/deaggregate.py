@@ -69,17 +69,15 @@ def fifo_events(deltas: DataFrame, key: Sequence[str], order: str, delta: str,
         F.greatest(d, F.lit(0)).alias("_up"),
         F.greatest(-d, F.lit(0)).alias("_down"),
     )
-    opens = run.where(F.col("_up") > 0).select(
-        *key, F.col(order).alias("open_month"),
-        F.explode(F.sequence((F.col("_opened") - F.col("_up") + 1).cast("long"), F.col("_opened").cast("long"))).alias("seq"),
-    )
-    if not closes:
-        return opens, None
-    closed = run.where(F.col("_down") > 0).select(
-        *key, F.col(order).alias("close_month"),
-        F.explode(F.sequence((F.col("_closed") - F.col("_down") + 1).cast("long"), F.col("_closed").cast("long"))).alias("seq"),
-    )
-    return opens, closed
+
+    def numbered(change: str, total: str, month: str) -> DataFrame:
+        # A change of d ends at the running total: it holds the last d numbers up to there.
+        rows = expand_by_count(run, change, "_i", key=[*key, order])
+        return rows.select(*key, F.col(order).alias(month),
+                           (F.col(total) - F.col(change) + F.col("_i")).cast("long").alias("seq"))
+
+    opens = numbered("_up", "_opened", "open_month")
+    return opens, numbered("_down", "_closed", "close_month") if closes else None
 
 
 def spread_amount(avg: Column, seq: Column, n: Column) -> Column:
