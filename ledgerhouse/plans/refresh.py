@@ -96,14 +96,14 @@ def _month_bounds(touched: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
     return lo, after
 
 
-def refresh_activity_monthly(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def refresh_activity_monthly(model: BankModel, stored_fact: DataFrame, touched: DataFrame) -> DataFrame:
     """The monthly activity fact after a load, recomputing only touched customer-months.
 
     ``model`` reads the vault after the load (its customer dimension is
     derived from the appended customer hub and satellite); ``stored_fact``
-    is the fact as published before the load.
+    is the fact as published before the load; ``touched`` comes from
+    ``touched_activity_months`` and is read several times.
     """
-    touched = touched_activity_months(model, load_ts)
     hubc = model.get("hub_customer").select("customer_hk", "customer_number")
 
     bounds = _month_bounds(touched)
@@ -215,15 +215,14 @@ def touched_for_fact(model: BankModel, fact: str, load_ts: dt.datetime) -> DataF
     return touched.distinct()
 
 
-def refresh_entity_fact(model: BankModel, fact: str, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """An entity-grain fact after a load, recomputing only touched entities.
+def refresh_entity_fact(model: BankModel, fact: str, stored_fact: DataFrame, touched: DataFrame) -> DataFrame:
+    """An entity-grain fact after a load, recomputing only touched entities (from ``touched_for_fact``).
 
     Every stored row of a touched entity is replaced by its recomputed rows
     (matched on the entity id, which the fact carries); every kept row gets
     its customer's current ``customer_sk``.
     """
     spec = ENTITY_FACTS[fact]
-    touched = touched_for_fact(model, fact, load_ts)
     fresh = getattr(model, fact)(only=touched)
     ids = touched.join(model.get(spec.hub).select(spec.hk, spec.key), spec.hk).select(spec.key)
     kept = stored_fact.join(ids, spec.key, "left_anti")
@@ -232,7 +231,8 @@ def refresh_entity_fact(model: BankModel, fact: str, stored_fact: DataFrame, loa
 
 def refresh_transactions(model: BankModel, stored_fact: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """The transaction fact after a load, recomputing only touched transactions."""
-    return refresh_entity_fact(model, "fact_transactions", stored_fact, load_ts)
+    touched = touched_for_fact(model, "fact_transactions", load_ts)
+    return refresh_entity_fact(model, "fact_transactions", stored_fact, touched)
 
 
 def refresh_published_fact(spark: SparkSession, wh: Warehouse, fact: str, load_ts: dt.datetime,
@@ -240,8 +240,8 @@ def refresh_published_fact(spark: SparkSession, wh: Warehouse, fact: str, load_t
     """Refresh ``mart.<fact>`` in ``wh`` after the vault load of ``load_ts``;
     the republished fact and its row count."""
     model = stored_vault_model(spark, wh, load_ts, as_of, ENTITY_FACTS[fact].vault)
-    fresh = refresh_entity_fact(model, fact, wh.read("mart", fact), load_ts)
-    return wh.replace(fresh, "mart", fact)
+    with wh.staged(touched_for_fact(model, fact, load_ts), f"touched-{fact}") as touched:
+        return wh.replace(refresh_entity_fact(model, fact, wh.read("mart", fact), touched), "mart", fact)
 
 
 def refresh_published_transactions(spark: SparkSession, wh: Warehouse, load_ts: dt.datetime,
@@ -271,5 +271,6 @@ def refresh_published_activity_monthly(spark: SparkSession, wh: Warehouse, load_
     Returns the republished fact and its row count.
     """
     model = stored_vault_model(spark, wh, load_ts, as_of)
-    fresh = refresh_activity_monthly(model, wh.read("mart", "fact_activity_monthly"), load_ts)
-    return wh.replace(fresh, "mart", "fact_activity_monthly")
+    with wh.staged(touched_activity_months(model, load_ts), "touched-months") as touched:
+        fresh = refresh_activity_monthly(model, wh.read("mart", "fact_activity_monthly"), touched)
+        return wh.replace(fresh, "mart", "fact_activity_monthly")

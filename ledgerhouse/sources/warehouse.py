@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -183,11 +185,21 @@ class Warehouse:
         written to a staging folder of this run, then published from there;
         the staging folder is removed afterwards.
         """
-        staged = self.scratch(f"{zone}-{name}")
-        df.write.mode("errorifexists").parquet(staged)
-        out = self.publish(self.spark.read.parquet(staged), zone, name, bucket_by=bucket_by)
-        self._remove_own(staged)
-        return out
+        with self.staged(df, f"{zone}-{name}") as result:
+            return self.publish(result, zone, name, bucket_by=bucket_by)
+
+    @contextmanager
+    def staged(self, df: DataFrame, label: str) -> Iterator[DataFrame]:
+        """``df`` computed once into a staging folder of this run, for plans that read it several times.
+
+        The folder is removed on leaving, so results must be written by then.
+        """
+        path = self.scratch(label)
+        df.write.mode("errorifexists").parquet(path)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            self._remove_own(path)
 
     def _remove_own(self, path: str) -> None:
         """Delete a staging folder this object created in this run."""
