@@ -18,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.common import stage
@@ -79,14 +79,14 @@ def _each(numbers: list[int]):
 
 
 def links(values: DataFrame) -> DataFrame:
-    """Pairs (a, b) that join all distinct fingerprints at most two bits apart into the same components."""
+    """Pairs (a, b) that join all fingerprints at most two bits apart into the same components; values are distinct."""
     # Modulo 4, a count c has the neighbours c ^ 1 and c ^ 3.
     steps = [0, *(_signed(x << 2 * i) for i in range(SEGMENTS) for x in (1, 3))]
     entries = values.select("value", grid_point().alias("own"), _each(steps).alias("step"))
     entries = entries.select("value", F.col("own").bitwiseXOR(F.col("step")).alias("point"))
-    crowded = entries.groupBy("point").agg(F.min("value").alias("least"), F.max("value").alias("most"))
-    crowded = crowded.where("least <> most").select("point")
-    close = stage(entries.join(crowded, "point").select("value").distinct(), "simhash-candidates")
+    # A window sends the entries through one shuffle; counting them and joining the counts back would take two.
+    entries = entries.withColumn("met", F.count("*").over(Window.partitionBy("point")))
+    close = stage(entries.where("met > 1").select("value").distinct(), "simhash-candidates")
     around = close.select("value", _each([0, *(_signed(1 << i) for i in range(64))]).alias("flip"))
     around = around.select("value", F.col("value").bitwiseXOR(F.col("flip")).alias("middle"))
     least = around.groupBy("middle").agg(F.min("value").alias("a"), F.max("value").alias("most")).where("a <> most")
