@@ -1,8 +1,8 @@
-"""Repeated passages of lines, found in content-defined chunks.
+"""Repeated passages of lines, found by their windows of two lines.
 
-A document's lines are cut into chunks where a rolling hash over the last lines' hashes hits a set value. The cuts
-depend on the lines around them only, so a passage copied into another document is cut alike there, whatever stands
-before it. Chunks of two lines or more whose bytes occur again anywhere in the corpus are removed, except the first.
+A passage of two lines or more occurs earlier exactly where each two neighbouring lines of it do. So every window of two
+lines is looked up in the whole corpus, and neighbouring windows that an earlier document has join up to
+the passage, from its first line to its last, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -17,55 +17,44 @@ from ledgerhouse.llm import common
 from ledgerhouse.llm.common import pack, unpack
 
 BLOCK_BYTES = 8_000_000
-ROLLED, MEAN_LINES = 2, 4
 SCHEMA = "doc_id long, n_lines long, n_removed long, n_chunks_removed long, text string"
 
 
-def chunks(text: bytes) -> list[tuple[int, int]]:
-    """First line and end of each chunk; a chunk ends where the hash over its last two lines is 0 modulo 4."""
-    lines = text.split(b"\n")
-    found, start, last = [], 0, 0
-    for i, line in enumerate(lines):
-        now = xxhash.xxh64_intdigest(line)
-        rolled = (last * 0x9E3779B97F4A7C15 + now) & (2**64 - 1)
-        last = now
-        if i + 1 - start >= ROLLED and (rolled >> 32) % MEAN_LINES == 0:
-            found.append((start, i + 1))
-            start = i + 1
-    if start < len(lines):
-        found.append((start, len(lines)))
-    return found
+def windows(lines: list[bytes]) -> list[bytes]:
+    """Each line with the one after it."""
+    return [a + b"\n" + b for a, b in zip(lines, lines[1:])]
 
 
-def _block_chunks(table: pa.Table):
-    """(digest, bytes, document, first line, end) of all chunks of two lines or more, in order of document id."""
-    ids, texts = common.block_rows(table)
-    found = []
-    for n, text in enumerate(texts):
-        lines = text.split(b"\n")
-        for start, end in chunks(text):
-            if end - start >= 2:
-                piece = b"\n".join(lines[start:end])
-                found.append((xxhash.xxh3_128_digest(piece), piece, n, start, end))
-    return ids, texts, found
+def repeated_lines(digests: list[bytes], earlier: set[bytes]) -> list[tuple[int, int]]:
+    """First line and end of each passage whose windows earlier documents have, or the same one before the passage."""
+    found, first = [], {}
+    for i, digest in enumerate(digests):
+        # A window that shares a line with its first occurrence is part of that one and stays.
+        if digest in earlier or first.setdefault(digest, i) < i - 1:
+            if found and found[-1][1] >= i:
+                found[-1] = (found[-1][0], i + 2)
+            else:
+                found.append((i, i + 2))
+    return found
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_lines, n_removed, n_chunks_removed, and the text that is left.
 
-    Of equal chunks the one in the document with the smallest id stays, and there the first; a null id comes before
-    all others. Single lines are never removed by themselves. A null text counts as empty (one empty line). Extra
-    columns are ignored; an empty table gives an empty result.
+    Every passage of two lines or more that also stands in a document with a smaller id, or earlier in the same one, is
+    removed in full; a null id comes before all others. n_chunks_removed counts the stretches of lines taken out. Single
+    lines are never removed by themselves. A null text counts as empty (one empty line). Extra columns are ignored; an
+    empty table gives an empty result.
     """
     count = common.block_count(docs, BLOCK_BYTES)
     blocks = common.in_blocks(docs, count)
 
     def ask(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        ids, _, found = _block_chunks(table)
         first = {}
-        for digest, piece, n, *_ in found:
-            first.setdefault(digest, (piece, ids[n]))
+        for doc, text in zip(*common.block_rows(table)):
+            for piece in windows(text.split(b"\n")):
+                first.setdefault(xxhash.xxh3_128_digest(piece), (piece, doc))
         keys = sorted(first)
         parts = np.array([int.from_bytes(k[:8], "little") % count for k in keys], np.int64)
         order, starts = common.split(parts, count)
@@ -79,7 +68,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         return common.messages(rows)
 
     def answer(table: pa.Table) -> pa.Table:
-        """To each block, which of its chunks stand in a document with a smaller id elsewhere."""
+        """To each block, which of its windows stand in a document with a smaller id elsewhere."""
         asked = sorted(zip(table["block"].to_pylist(), table["data"].to_pylist()))
         first: dict[bytes, tuple[int, int]] = {}
         known = []
@@ -98,20 +87,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         return common.messages(rows)
 
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
-        drop = set()
+        earlier = set()
         for data in answers["data"].to_pylist():
             digests = unpack(data, np.uint8)[0].tobytes()
-            drop.update(digests[i:i + 16] for i in range(0, len(digests), 16))
-        ids, texts, found = _block_chunks(table) if table.num_rows else (np.empty(0, np.int64), [], [])
-        removed: dict[int, list[tuple[int, int]]] = {}
-        for digest, _, n, start, end in found:
-            if digest in drop:
-                removed.setdefault(n, []).append((start, end))
-            drop.add(digest)
+            earlier.update(digests[i:i + 16] for i in range(0, len(digests), 16))
+        ids, texts = common.block_rows(table) if table.num_rows else (np.empty(0, np.int64), [])
         out = []
-        for n, text in enumerate(texts):
-            lines, gone = text.split(b"\n"), removed.get(n, [])
-            total = len(lines)
+        for text in texts:
+            lines = text.split(b"\n")
+            digests = [xxhash.xxh3_128_digest(piece) for piece in windows(lines)]
+            total, gone = len(lines), repeated_lines(digests, earlier)
+            earlier.update(digests)
             for start, end in reversed(gone):
                 del lines[start:end]
             out.append((total, total - len(lines), len(gone), b"\n".join(lines).decode()))
