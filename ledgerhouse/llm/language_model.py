@@ -8,7 +8,8 @@ The corpus is dealt into blocks. Each block sends its distinct words, and in a s
 the parts of the model that count them. The model's tables are stored in these parts, one entry for each pair asked
 about, and go back to the blocks, which evaluate the recursion for each token: the pair if it was seen, else the
 predecessor's back-off weight and the word alone. A word that a third of all tokens consist of costs one entry per
-block.
+block. The pairs that start with a common word are spread over several parts, as many as its count calls for; what its
+back-off weight follows from is added up over these parts and sent to all blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from ledgerhouse.llm.common import pack, runs, unpack
 BLOCK_BYTES = 12_000_000
 #: Counts up to this are discounted.
 DISCOUNTED = 5
+#: A word's pairs are spread over one more part for each time that it has this count.
+SPREAD = 250_000
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 #: The end of a text is a token, its start is only a predecessor; neither can be a word, as both hold a blank.
 END, START = b" end", b" start"
@@ -49,10 +52,10 @@ class Block:
             ends[n] = len(words)
         codes, found = pd.factorize(np.array(words + [START], object))
         self.words = found.tolist()
-        self.word, start = codes[:-1], codes[-1]
+        self.word, self.start = codes[:-1], codes[-1]
         self.owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-        self.before = np.concatenate([[start], self.word[:-1]])
-        self.before[np.concatenate([[0], ends[:-1]]) if len(texts) else []] = start
+        self.before = np.concatenate([[self.start], self.word[:-1]])
+        self.before[np.concatenate([[0], ends[:-1]]) if len(texts) else []] = self.start
         names = [b"" if i == -(2**63) else str(i).encode() for i in self.ids.tolist()]
         self.held_out = _folds(names) == 2
         self.learned = ~self.held_out[self.owner]
@@ -96,7 +99,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tokens with c > 0. Null and empty texts consist of the end token; a null id counts as empty text. Extra columns
     are ignored; an empty table gives an empty result.
     """
-    count = common.block_count(docs, BLOCK_BYTES)
+    count, spread = common.block_count(docs, BLOCK_BYTES), SPREAD
     dealt = common.in_blocks(docs, count).groupBy("block")
 
     def ask_words(table: pa.Table) -> pa.Table:
@@ -140,35 +143,48 @@ def score_texts(docs: DataFrame) -> DataFrame:
             counts[own], numbers[own] = unpack(data, np.uint32, np.uint32)
         return parts, numbers, counts
 
+    def pair_parts(block: Block, words: tuple[np.ndarray, np.ndarray, np.ndarray], first: np.ndarray,
+                   second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's number in the whole vocabulary, whether its pairs are spread, and the part of each pair."""
+        parts, numbers, counts = words
+        # The numbers of the words of one part lie apart by the number of parts.
+        name = numbers * count + parts
+        shares = np.minimum(counts // spread + 1, count)
+        # The start of a text is no token and has no count, but every text has a pair with it.
+        shares[block.start] = count
+        return name, shares > 1, (parts[first] + name[second] % shares[first]) % count
+
     def ask_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """To the part of the predecessor: the pairs of the block, by number, with their counts and the word's own."""
+        """To the parts of the pairs: the pairs of the block, by number, with their counts and the word's own."""
         if not table.num_rows:
             return common.messages([])
         block, number = Block(table), table["block"][0].as_py()
-        parts, numbers, counts = word_answers(block, answers)
+        words = word_answers(block, answers)
         pairs, _, learned = block.pairs()
         first, second = np.divmod(pairs, len(block.words))
-        # A word's number in the whole vocabulary; those of one part lie apart by the number of parts.
-        name = numbers * count + parts
-        order, starts = common.split(parts[first], count)
+        name, wide, parts = pair_parts(block, words, first, second)
+        order, starts = common.split(parts, count)
         rows = []
         for part in np.flatnonzero(np.diff(starts)):
             own = order[starts[part]:starts[part + 1]]
             new = runs(first[own])
+            before = first[own[new]]
             rows.append((int(part), number, pack(
-                numbers[first[own[new]]].astype(np.uint32), np.diff(np.append(new, len(own))).astype(np.uint32),
-                name[second[own]].astype(np.uint64), counts[second[own]].astype(np.uint32),
-                learned[own].astype(np.uint32))))
+                name[before].astype(np.uint64), np.diff(np.append(new, len(own))).astype(np.uint32),
+                name[second[own]].astype(np.uint64), words[2][second[own]].astype(np.uint32),
+                learned[own].astype(np.uint32), wide[before])))
         return common.messages(rows)
 
     def answer_pairs(table: pa.Table) -> pa.Table:
         """The model's entries: each pair's count, and for each predecessor what its back-off weight follows from.
 
         These are how often it was learned from, how many pairs it has with each count up to DISCOUNTED, and the
-        summed probability of the words seen after it. Block -1 gets the number of pairs with each count.
+        summed probability of the words seen after it. Block -1 gets the number of pairs with each count, and block -2
+        this part's share of the sums of predecessors whose pairs are spread.
         """
-        asked = [unpack(d, np.uint32, np.uint32, np.uint64, np.uint32, np.uint32) for d in table["data"].to_pylist()]
-        first = np.concatenate([np.repeat(f, n) for f, n, *_ in asked]).astype(np.uint64)
+        asked = [unpack(d, np.uint64, np.uint32, np.uint64, np.uint32, np.uint32, bool)
+                 for d in table["data"].to_pylist()]
+        first = np.concatenate([np.repeat(f, n) for f, n, *_ in asked])
         second, own, learned = (np.concatenate([a[i] for a in asked]) for i in (2, 3, 4))
         order = np.lexsort((second, first))
         a, b = first[order], second[order]
@@ -176,41 +192,53 @@ def score_texts(docs: DataFrame) -> DataFrame:
         total = np.add.reduceat(learned[order].astype(np.int64), new)
         pair = np.empty(len(order), np.int64)
         pair[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
-        before, seen = a[new].astype(np.int64), total > 0
-        size = int(before.max()) + 1
+        names, seen = a[runs(a)], total > 0
+        before, size = np.searchsorted(names, a[new]), len(names)
         sums = np.bincount(before, total, size)
         mass = np.bincount(before[seen], (own[order][new][seen] + 1) / base, size)
         times = np.stack([np.bincount(before[total == r], minlength=size) for r in range(1, DISCOUNTED + 1)])
         at, rows, part = 0, [], table["part"][0].as_py()
-        for block, (f, n, second, *_) in zip(table["block"].to_pylist(), asked):
+        spread_out = np.zeros(size, bool)
+        for block, (f, _, second, *_, wide) in zip(table["block"].to_pylist(), asked):
+            f = np.searchsorted(names, f)
+            spread_out[f[wide]] = True
             here = pair[at:at + len(second)]
             at += len(second)
             rows.append((part, block, pack(total[here].astype(np.uint32), sums[f].astype(np.uint32),
                                            mass[f], times[:, f].astype(np.uint32))))
         histogram = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return common.messages([*rows, (part, -1, pack(histogram.astype(np.int64)))])
+        shares = pack(names[spread_out].astype(np.int64), sums[spread_out], mass[spread_out],
+                      times[:, spread_out].astype(np.float64))
+        return common.messages([*rows, (part, -1, pack(histogram.astype(np.int64))), (part, -2, shares)])
 
     asked = dealt.cogroup(words.groupBy("block")).applyInArrow(ask_pairs, common.MESSAGE)
     pairs = common.stage(asked.groupBy("part").applyInArrow(answer_pairs, common.MESSAGE), "model-pairs")
     factors = discounts(dict(enumerate(_sums(pairs.where("block = -1").select("data"), DISCOUNTED + 3))))
+    spread_sums = docs.sparkSession.sparkContext.broadcast(_spread_sums(pairs.where("block = -2").select("data")))
 
     def evaluate(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2)],
                             [c.split()[0] for c in SCHEMA.split(", ")])
         block, kind = Block(table), answers["kind"].to_numpy()
-        parts, _, own = word_answers(block, answers.filter(pa.array(kind == 0)))
+        words = word_answers(block, answers.filter(pa.array(kind == 0)))
+        own = words[2]
         single = np.log10((own + 1) / base)
         pairs, number, _ = block.pairs()
         first, second = np.divmod(pairs, len(block.words))
-        order, starts = common.split(parts[first], count)
+        name, wide, parts = pair_parts(block, words, first, second)
+        order, starts = common.split(parts, count)
+        spread_names, spread_values = spread_sums.value
         logs = np.empty(len(pairs))
         of_pairs = answers.filter(pa.array(kind == 1))
         for part, data in zip(of_pairs["part"].to_pylist(), of_pairs["data"].to_pylist()):
             here = order[starts[part]:starts[part + 1]]
             total, sums, mass, times = unpack(data, np.uint32, np.uint32, np.float64, np.uint32)
-            nth = np.cumsum(np.concatenate([[False], first[here][1:] != first[here][:-1]]))
-            share, weight = entries(total, sums, mass, times.reshape(DISCOUNTED, -1), nth, factors)
+            new = runs(first[here])
+            nth = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(here))))
+            values, before = np.vstack([sums, mass, times.reshape(DISCOUNTED, -1)]), first[here[new]]
+            values[:, wide[before]] = spread_values[:, np.searchsorted(spread_names, name[before[wide[before]]])]
+            share, weight = entries(total, values[0], values[1], values[2:], nth, factors)
             with np.errstate(divide="ignore"):
                 logs[here] = np.where(total > 0, np.log10(share), np.log10(weight) + single[second[here]])
         size = len(block.ids)
@@ -250,3 +278,19 @@ def _sums(rows: DataFrame, size: int) -> list[int]:
 
     added = rows.mapInArrow(add, "sums array<long>").select(*(F.col("sums")[i].alias(f"s{i}") for i in range(size)))
     return [x or 0 for x in added.agg(*(F.sum(c) for c in added.columns)).first()]
+
+
+def _spread_sums(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Predecessors whose pairs are spread over parts, in ascending order, and a column of sums for each."""
+    columns = ["name", *(f"s{i}" for i in range(DISCOUNTED + 2))]
+
+    def entries_of(batches):
+        for batch in batches:
+            for data in batch["data"].to_pylist():
+                names, *sums = unpack(data, np.int64, np.float64, np.float64, np.float64)
+                values = np.concatenate(sums).reshape(DISCOUNTED + 2, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(names), *map(pa.array, values)], columns)
+
+    added = rows.mapInArrow(entries_of, "name long, " + ", ".join(f"{c} double" for c in columns[1:]))
+    found = added.groupBy("name").agg(*(F.sum(c).alias(c) for c in columns[1:])).orderBy("name").toArrow()
+    return found["name"].to_numpy(), np.stack([found[c].to_numpy() for c in columns[1:]])

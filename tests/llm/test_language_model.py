@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import Counter
 
-from ledgerhouse.llm import language_model
+from ledgerhouse.llm import common, language_model
 from ledgerhouse.llm.language_model import DISCOUNTED, discounts
 
 
@@ -49,8 +49,9 @@ def test_equals_plain_computation(spark, monkeypatch):
     rows = [(i, " ".join(random.choices(words, range(1, 14), k=random.randrange(30))), "x") for i in range(120)]
     rows += [(500, None, "x"), (501, "", None), (502, " \n", "x"), (None, "of the of", "x"), (7, "the end", "x")]
     want = expected(rows)
-    for size in (10**6, 700):
+    for size, spread in ((10**6, 10**6), (700, 10**6), (700, 40)):
         monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        monkeypatch.setattr(language_model, "SPREAD", spread)
         docs = spark.createDataFrame([(*r, r[1]) for r in rows], "doc_id long, text string, block string, data string")
         got = language_model.score_texts(docs).collect()
         assert len(got) == len(rows)
@@ -60,5 +61,18 @@ def test_equals_plain_computation(spark, monkeypatch):
             assert fits, row
 
 
+def test_pairs_of_a_common_word_are_spread(spark, monkeypatch):
+    tables, write = {}, common.stage
+    monkeypatch.setattr(common, "stage", lambda df, label: tables.setdefault(label, write(df, label)))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(language_model, "SPREAD", 100, raising=False)
+    rows = [(i, " ".join(f"the w{i * 20 + n}" for n in range(20))) for i in range(200)]
+    language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    sizes = Counter()
+    for row in tables["model-pairs"].where("block >= 0").collect():
+        sizes[row.part] += len(common.unpack(row.data, "u4", "u4", "f8", "u4")[0])
+    assert max(sizes.values()) < 0.2 * sum(sizes.values())
+
+
 def test_empty_table(spark):
     assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
