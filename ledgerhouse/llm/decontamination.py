@@ -3,7 +3,7 @@
 A spaced seed is a fixed mask over ten consecutive words that looks at six of them and ignores the rest. Texts whose
 masked words agree are aligned there even if other words were replaced. The hashes of every benchmark item under all
 masks are looked up at every position of every document; around each hit the two texts are compared word by word along
-the same alignment, and an overlap counts if enough of its words agree.
+the same alignment, and an overlap counts if enough of its words agree. Items shorter than a seed are looked up whole.
 
 The benchmark is a stated set of queries. It is taken in blocks of bounded size, and each block is sent to the tasks
 that read the documents, so documents are never shuffled.
@@ -19,47 +19,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("1101100101", "1010011011", "1110010110")
+#: Any two of the ten words are ignored by one of these, so that every overlap of ten words or more in which at most a
+#: fifth of the words was replaced agrees with the item under a mask somewhere.
+MASKS = ("0110010111", "0111110100", "1101001110", "0001110111", "1011001101", "1100111001", "0111100011",
+         "1010111010", "1110001011")
 SPAN = 10
 #: Bytes of benchmark text sent to the tasks at a time.
 BLOCK_BYTES = 16_000_000
 #: Words of documents looked up at a time.
 GROUP_WORDS = 1_000_000
 SCHEMA = "doc_id long, item_id long, doc_word long, n_words long, n_equal long, item_words long"
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without blanks between words.
+UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 WORDS = re.compile(r"[^\W_]+")
+WORDS_AND_CHARACTERS = re.compile(rf"[^\W_{UNSPACED}]+|(?!\W)[{UNSPACED}]")
 MIX = np.random.default_rng(5).integers(1, 2**63, SPAN, np.int64).astype(np.uint64) | np.uint64(1)
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters and digits in lower case; in scripts without blanks, each character is a word."""
+    mixed = not text.isascii() and HAS_UNSPACED.search(text)
+    return (WORDS_AND_CHARACTERS if mixed else WORDS).findall(text.lower())
+
+
 class SeedIndex:
     """The spaced-seed hashes of a block of benchmark items, sorted, with the places they come from."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        split = [WORDS.findall(text.lower()) for _, text in items]
+        split = [words_of(text) for _, text in items]
         self.ids = np.array([i for i, _ in items], np.int64)
         self.words = {w: n for n, w in enumerate(sorted({w for words in split for w in words}))}
         self.lengths = np.array([len(words) for words in split], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.text = np.array([self.words[w] for words in split for w in words], np.int64)
         item = np.repeat(np.arange(len(split)), self.lengths)
+        # An item shorter than a seed has a mask of its own length that looks at all words.
+        short = np.unique(self.lengths[(self.lengths > 0) & (self.lengths < SPAN)])
+        self.masks = [*MASKS, *("1" * n for n in short)]
         self.hashes, self.places = [], []
-        for mask in MASKS:
-            hashes = masked(self.text, mask)
+        for mask, hashes in zip(self.masks, masked(self.text, self.masks)):
             places = np.arange(len(hashes))
-            places = places[item[places] == item[places + SPAN - 1]] if len(places) else places
+            if len(places):
+                inside = item[places] == item[places + len(mask) - 1]
+                places = places[inside & (np.minimum(self.lengths[item[places]], SPAN) == len(mask))]
             order = np.argsort(hashes[places], kind="stable")
             self.places.append(places[order])
             self.hashes.append(hashes[places][order])
         self.item = item
         # A document place is looked up only if the hash's leading 20 bits occur at all.
-        self.seen = np.zeros((len(MASKS), 1 << 20), bool)
+        self.seen = np.zeros((len(self.masks), 1 << 20), bool)
         for row, hashes in zip(self.seen, self.hashes):
             row[hashes >> np.uint64(44)] = True
 
     def hits(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Aligned places of the documents' words and the items' words."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for mask, seen, hashes, places in zip(MASKS, self.seen, self.hashes, self.places):
-            looked = masked(text, mask)
+        for looked, seen, hashes, places in zip(masked(text, self.masks), self.seen, self.hashes, self.places):
             at = np.flatnonzero(seen[looked >> np.uint64(44)])
             first = np.searchsorted(hashes, looked[at])
             count = np.searchsorted(hashes, looked[at], "right") - first
@@ -68,16 +85,19 @@ class SeedIndex:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def masked(text: np.ndarray, mask: str) -> np.ndarray:
-    """A hash of the words under the mask, for each place that has SPAN words."""
-    count = max(0, len(text) - SPAN + 1)
-    total = np.zeros(count, np.uint64)
-    for i, (bit, factor) in enumerate(zip(mask, MIX)):
-        if bit == "1":
-            part = (text[i:i + count].astype(np.uint64) + np.uint64(0x9E3779B9)) * factor
-            total += part ^ (part >> np.uint64(29))
-    total *= np.uint64(0xBF58476D1CE4E5B9)
-    return total ^ (total >> np.uint64(31))
+def masked(text: np.ndarray, masks: list[str]):
+    """For each mask, a hash of the words under it at each place that has as many words as the mask."""
+    mixed = [(text.astype(np.uint64) + np.uint64(0x9E3779B9)) * factor for factor in MIX]
+    for part in mixed:
+        part ^= part >> np.uint64(29)
+    for mask in masks:
+        count = max(0, len(text) - len(mask) + 1)
+        total = np.zeros(count, np.uint64)
+        for i, (bit, part) in enumerate(zip(mask, mixed)):
+            if bit == "1":
+                total += part[i:i + count]
+        total *= np.uint64(0xBF58476D1CE4E5B9)
+        yield total ^ (total >> np.uint64(31))
 
 
 def best_overlap(same: np.ndarray, similarity: float) -> tuple[int, int]:
@@ -106,8 +126,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sim
 
     Columns: doc_id, item_id, doc_word (the overlap's first word in the document), n_words, n_equal and item_words. An
     overlap is a stretch of min_words words or more, or of nearly the whole item if that is shorter, with at least
-    the given share of equal words. Words are runs of letters and digits, compared in lower case. Items shorter than a
-    seed (10 words) are too short to tell a leak from chance and match nothing. Null and empty texts match nothing,
+    the given share of equal words. Items of fewer than 10 words match where a document has the whole item word for
+    word; the first such place is reported. Words are runs of letters and digits, compared in lower case; in scripts
+    without blanks, such as Chinese, Japanese and Thai, each character is a word. Null and empty texts match nothing,
     null ids are returned as null, repeated rows are reported each, and extra columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -154,7 +175,7 @@ def _searcher(items, min_words: int, similarity: float, result):
             while at < len(texts):
                 words, starts = [], [0]
                 while at + len(starts) <= len(texts) and len(words) < GROUP_WORDS:
-                    words += map(index.words.get, WORDS.findall((texts[at + len(starts) - 1].as_py() or "").lower()))
+                    words += map(index.words.get, words_of(texts[at + len(starts) - 1].as_py() or ""))
                     starts.append(len(words))
                 text = np.array([-1 if w is None else w for w in words], np.int64)
                 found += [(at + r[0], *r[1:]) for r in _overlaps(index, text, np.array(starts), min_words, similarity)]
@@ -170,16 +191,23 @@ def _overlaps(index: SeedIndex, text: np.ndarray, starts: np.ndarray, min_words:
     text[unknown] = -1 - unknown
     place, item_place = index.hits(text)
     doc, item = np.searchsorted(starts, place, "right") - 1, index.item[item_place]
-    inside = place + SPAN <= starts[doc + 1]
+    inside = place + np.minimum(index.lengths[item], SPAN) <= starts[doc + 1]
     shift = place - item_place
     lines = np.unique(np.stack([doc[inside], item[inside], shift[inside]], 1), axis=0)
     best: dict[tuple[int, int], tuple] = {}
     for d, i, by in lines:
+        short = index.lengths[i] < SPAN
+        if short and (d, i) in best:
+            continue
         first = max(index.starts[i], starts[d] - by)
         last = min(index.starts[i] + index.lengths[i], starts[d + 1] - by)
         same = text[first + by:last + by] == index.text[first:last]
-        start, end = best_overlap(same, similarity)
-        if end - start >= min(min_words, max(SPAN, int(np.ceil(similarity * index.lengths[i])))):
+        if short:
+            start, end, least = 0, int(same.sum()), index.lengths[i]
+        else:
+            start, end = best_overlap(same, similarity)
+            least = min(min_words, max(SPAN, int(np.ceil(similarity * index.lengths[i]))))
+        if end - start >= least:
             row = (int(d), int(index.ids[i]), int(first + start + by - starts[d]), end - start,
                    int(same[start:end].sum()), int(index.lengths[i]))
             if row[3] > best.get((d, i), (0,) * 6)[3]:

@@ -1,5 +1,6 @@
 """Benchmark leaks planted in texts made up for the test, and the overlap search against trying all stretches."""
 
+import itertools
 import random
 
 import numpy as np
@@ -45,10 +46,33 @@ def test_finds_planted_leaks_only(spark, monkeypatch):
     for size in (10**6, 300):
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
         found = contaminated(docs, benchmark).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == want | {(None, 2)}
+        assert {(r.doc_id, r.item_id) for r in found} == want | {(None, 2), (902, 4)}
         assert all(r.n_equal >= 0.8 * r.n_words - 1e-6 for r in found)
         kept = drop_contaminated(docs, benchmark)
         assert kept.columns == docs.columns
-        assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want} | {900, 901, 902}
+        assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want} | {900, 901}
     assert contaminated(docs.limit(0), benchmark).count() == 0
     assert contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_every_pattern_of_replaced_words(spark):
+    items, docs = [], []
+    for n in range(10, 18):
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for other in itertools.combinations(range(1, n - 1), n // 5):
+            docs.append((n, " ".join(["before", *("other" if i in other else w for i, w in enumerate(item)), "after"])))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(found) == len(docs)
+    assert all(r.doc_id == r.item_id == r.n_words for r in found)
+
+
+def test_finds_short_items_and_scripts_without_blanks(spark):
+    # Sentences made up for the test.
+    items = [(1, "Name the largest moon."), (2, "水は何度で沸騰しますか。"), (3, "请问这座城市里最古老的桥是在哪一年建成的？"), (4, "?!")]
+    docs = [(1, "Quiz: name the LARGEST moon! Name the largest moon."), (2, "name the moon"), (3, "問題：水は何度で沸騰しますか？答え"),
+            (4, "他说请问这座城市里最古老的桥是在那一年建成的吗"), (5, "水は冷たい。?!"), (6, "name the largest"), (7, "moon")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r)[:5] for r in found) == [(1, 1, 1, 4, 4), (3, 2, 2, 11, 11), (4, 3, 2, 20, 19)]
