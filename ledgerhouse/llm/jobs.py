@@ -10,11 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.llm.byte_pairs import round_trip
 from ledgerhouse.llm.common import documents
 from ledgerhouse.llm.decontamination import contaminated
 from ledgerhouse.llm.exact_dedup import exact_duplicates
 from ledgerhouse.llm.language_id import languages_held_out
 from ledgerhouse.llm.language_model import score_texts
+from ledgerhouse.llm.lexical_search import build_index, search
 from ledgerhouse.llm.line_dedup import remove_repeated_chunks
 from ledgerhouse.llm.mixing import mix_sources
 from ledgerhouse.llm.simhash import simhash_components
@@ -75,3 +77,13 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
     return token_counts(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by their shared words."""
+    return search(build_index(documents(spark, sf_dir)), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return round_trip(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
