@@ -3,11 +3,12 @@
 Summaries hold counts (and averages or totals) per customer and period. The
 operators here turn them into one row per item with stable, derived ids, as
 set-based Spark jobs: ``explode(sequence(...))`` replaces a row loop, window
-functions give month-on-month changes, and numbered opens and closes pair up
-through an equi join on (customer, product, number).
+functions give month-on-month changes, and opens and closes stay ranges of
+item numbers that are matched where they overlap, so items never have to be
+joined one by one.
 
-A single summary row may carry a very large count. ``expand_by_count``
-therefore first splits large counts into bounded chunks and spreads the
+A single summary row may carry a very large count. ``expand_ranges``
+therefore first splits long ranges into bounded chunks and spreads the
 chunks over tasks by a hash of (row key, chunk), so no task has to generate
 an unbounded run of rows on its own.
 """
@@ -22,26 +23,29 @@ from pyspark.sql import functions as F
 CHUNK = 50_000
 
 
+def expand_ranges(df: DataFrame, low: str, high: str, seq: str, key: Sequence[str], chunk: int = CHUNK) -> DataFrame:
+    """Repeat each row for ``seq`` = low..high; none where the range is empty or NULL.
+
+    ``key`` names the columns that identify a row, used to spread the chunks
+    of long ranges evenly over tasks.
+    """
+    last = F.floor((F.col(high) - F.col(low)) / chunk).cast("long")
+    chunks = df.where(F.col(high) >= F.col(low)).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in key], F.col("_chunk")))
+    first = F.col(low).cast("long") + F.col("_chunk") * chunk
+    return spread.withColumn(
+        seq, F.explode(F.sequence(first, F.least(F.col(high).cast("long"), first + (chunk - 1))))).drop("_chunk")
+
+
 def expand_by_count(df: DataFrame, count: str, seq: str = "seq", cap: int | None = None,
                     key: Sequence[str] | None = None, chunk: int = CHUNK) -> DataFrame:
     """Repeat each row ``n`` times with ``seq`` = 1..n; none for n ≤ 0 or NULL.
 
-    No cap unless ``cap`` is given. ``key`` names the columns that identify a
-    row, used to spread chunks of large counts evenly over tasks.
+    No cap unless ``cap`` is given.
     """
-    n = F.col(count)
-    if cap is not None:
-        n = F.least(n, F.lit(cap))
-    src = df.where(n > 0).withColumn("_n", n.cast("long"))
-    chunks = src.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / chunk).cast("long")))
-    )
-    cols = list(key) if key else [c for c in df.columns]
-    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
-    lo = F.col("_chunk") * chunk + 1
-    hi = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
-    out = spread.withColumn(seq, F.explode(F.sequence(lo, hi)))
-    return out.drop("_chunk", "_n")
+    n = F.col(count) if cap is None else F.least(F.col(count), F.lit(cap))
+    ranges = df.withColumns({"_low": F.lit(1).cast("long"), "_high": n.cast("long")})
+    return expand_ranges(ranges, "_low", "_high", seq, list(key) if key else df.columns, chunk).drop("_low", "_high")
 
 
 def count_deltas(df: DataFrame, key: Sequence[str], order: str, count: str, out: str) -> DataFrame:
@@ -51,33 +55,38 @@ def count_deltas(df: DataFrame, key: Sequence[str], order: str, count: str, out:
     return df.withColumn(out, (F.col(count) - F.lag(F.col(count), 1, 0).over(w)).cast("int"))
 
 
-def fifo_events(deltas: DataFrame, key: Sequence[str], order: str, delta: str,
-                closes: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """Numbered opens and closes from month-on-month changes.
+def fifo_ranges(df: DataFrame, key: Sequence[str], order: str, delta: str) -> DataFrame:
+    """Add ``_opens`` and ``_closes``: per key, the item numbers that each month opened and closed.
 
     A rise of d opens the next d numbers; a fall of d closes the oldest d
-    open numbers, so the k-th close pairs with the k-th open. Returns
-    ``(opens, closes)`` as (key…, number, month) tables; NULL changes open
-    and close nothing.
+    open numbers, so the k-th close pairs with the k-th open. Each list holds
+    (last number, month) in ascending order, one entry per month with a
+    change; a range begins after the one before it. NULL changes open and
+    close nothing.
     """
-    w = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = F.coalesce(F.col(delta), F.lit(0))
-    run = deltas.select(
-        *key, order,
-        F.sum(F.greatest(d, F.lit(0))).over(w).alias("_opened"),
-        F.sum(F.greatest(-d, F.lit(0))).over(w).alias("_closed"),
-        F.greatest(d, F.lit(0)).alias("_up"),
-        F.greatest(-d, F.lit(0)).alias("_down"),
-    )
-
-    def numbered(change: str, total: str, month: str) -> DataFrame:
-        # A change of d ends at the running total: it holds the last d numbers up to there.
-        rows = expand_by_count(run, change, "_i", key=[*key, order])
-        return rows.select(*key, F.col(order).alias(month),
-                           (F.col(total) - F.col(change) + F.col("_i")).cast("long").alias("seq"))
-
-    opens = numbered("_up", "_opened", "open_month")
-    return opens, numbered("_down", "_closed", "close_month") if closes else None
+    every = Window.partitionBy(*key)
+    so_far = every.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def ranges(change: Column) -> Column:
+        total = F.sum(F.greatest(change, F.lit(0))).over(so_far)
+        return F.when(change > 0, F.struct(total.alias("last"), F.col(order).alias("month")))
+
+    change = F.coalesce(F.col(delta), F.lit(0))
+    marked = df.withColumns({"_open": ranges(change), "_close": ranges(-change)})
+    return marked.withColumns({"_opens": F.sort_array(F.collect_list("_open").over(every)),
+                               "_closes": F.sort_array(F.collect_list("_close").over(every))}).drop("_open", "_close")
+
+
+def overlap_pieces(count: Column, opens: Column, closes: Column) -> Column:
+    """The numbers 1..count cut where their open or close month changes: (low, high, open_month, close_month)."""
+    def month(ranges: Column, number: Column) -> Column:
+        return F.get(F.filter(ranges, lambda r: r["last"] >= number), F.lit(0))["month"]
+
+    ends = F.filter(F.concat(opens["last"], closes["last"]), lambda end: end < count)
+    cuts = F.sort_array(F.array_distinct(F.array_append(ends, count)))
+    return F.transform(cuts, lambda high, i: F.struct(
+        (F.coalesce(F.get(cuts, i - 1), F.lit(0)) + 1).alias("_low"), high.alias("_high"),
+        month(opens, high).alias("open_month"), month(closes, high).alias("close_month")))
 
 
 def spread_amount(avg: Column, seq: Column, n: Column) -> Column:
@@ -134,12 +143,8 @@ def expand_lifecycle(stacked: DataFrame, key: Sequence[str], month: str, closes:
     open_month, close_month.
     """
     key = list(key)
-    deltas = count_deltas(stacked, key, month, "_count", "_delta")
-    opens, closed = fifo_events(deltas, key, month, "_delta", closes)
-    rows = expand_by_count(stacked, "_count", "seq", key=[*key, month])
-    out = rows.join(opens, [*key, "seq"], "left")
-    if closed is not None:
-        out = out.join(closed, [*key, "seq"], "left")
-    else:
-        out = out.withColumn("close_month", F.lit(None).cast("date"))
-    return out
+    ranges = fifo_ranges(count_deltas(stacked, key, month, "_count", "_delta"), key, month, "_delta")
+    closed = F.col("_closes") if closes else F.filter("_closes", lambda _: F.lit(False))
+    pieces = ranges.where(F.col("_count") > 0).select(
+        *key, month, "_count", "_avg", F.inline(overlap_pieces(F.col("_count").cast("long"), F.col("_opens"), closed)))
+    return expand_ranges(pieces, "_low", "_high", "seq", [*key, month, "_low"]).drop("_low", "_high")

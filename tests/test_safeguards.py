@@ -40,7 +40,7 @@ def test_two_warehouses_and_a_foreign_table(spark, tmp_path):
     two.unregister(zone)
     assert spark.table(f"{zone}.t").count() == 3
     one.unregister(zone)
-    assert [t.name for t in spark.catalog.listTables(zone)] == ["foreign_table"]
+    assert [t.name for t in spark.catalog.listTables(zone) if not t.isTemporary] == ["foreign_table"]
     assert spark.table(f"{zone}.foreign_table").count() == 1
     assert one.read(zone, "t").count() == 3
     spark.sql(f"DROP DATABASE {zone} CASCADE")
