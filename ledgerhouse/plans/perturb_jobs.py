@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import perturb as R
@@ -30,10 +30,39 @@ def _raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
 # Respellings of client sex codes; a draw may return the original spelling.
 SEX_VARIANTS = {"M": ("M", "Male", "male", "1"), "F": ("F", "Female", "female", "2")}
 
-# Respellings of the active card status.
+# Card states that are respelled.
 STATUSES = ("ACTIVE", "BLOCKED", "EXPIRED")
 
 
+def respelled_sex(sex: Column, u: Column) -> Column:
+    """A client sex code in another spelling; other values stay."""
+    expr = sex
+    for code, variants in SEX_VARIANTS.items():
+        expr = F.when(F.upper(sex) == code, R.pick(u, variants)).otherwise(expr)
+    return expr
+
+
+def reshaped_date(text: Column, u: Column) -> Column:
+    """A yyyy-MM-dd date written in another shape; other texts stay."""
+    date, shape = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"), F.floor(u * 4)
+    shapes = ("dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy", "yyyyMMdd")
+    expr = text
+    for i, pattern in enumerate(shapes):
+        expr = F.when(date.isNotNull() & (shape == i), F.date_format(date, pattern)).otherwise(expr)
+    return expr
+
+
+def respelled_status(status: Column, u: Column) -> Column:
+    """A card status in upper, title or lower case; unknown ones stay."""
+    spellings = F.array(F.upper(status), F.initcap(status), F.lower(status))
+    return F.when(F.upper(status).isin(*STATUSES), F.get(spellings, F.floor(u * 3).cast("int"))).otherwise(status)
+
+
+def orphan_customer(u: Column) -> Column:
+    """A customer number that no customer has."""
+    return F.concat(F.lit("CUST_ORPHAN_"), (F.lit(90000) + F.floor(u * 9999)).cast("string"))
+
+
 def inject_customer_faults(spark: SparkSession, folder: str, seed: int = FAULT_SEED) -> DataFrame:
     """Customer master with repeats (new legal id), sex respellings, birth
     dates in other shapes, missing sign-up dates and missing legal ids.
@@ -48,21 +77,10 @@ def inject_customer_faults(spark: SparkSession, folder: str, seed: int = FAULT_S
     legal = F.when(F.col("copy_no") == 2, R.assign_digits(R.keyed_uniform(seed, "legal_id", *k), 12)).otherwise(
         F.col("LEGAL_ID"))
     legal = R.inject_values(legal, R.keyed_uniform(seed, "legal_id_null", *k), 0.007, F.lit(None).cast("string"))
-    sex_u = R.keyed_uniform(seed, "sex", *k)
-    sex_pick = R.keyed_uniform(seed, "sex_pick", *k)
-    sex_up = F.upper(F.col("CLIENT_SEX"))
-    sex = F.col("CLIENT_SEX")
-    for code, variants in SEX_VARIANTS.items():
-        sex = F.when((sex_u < 0.30) & (sex_up == code), R.pick(sex_pick, variants)).otherwise(sex)
-    dob = F.try_to_date(F.substring("DATE_OF_BIRTH", 1, 10), "yyyy-MM-dd")
-    shape = F.floor(R.keyed_uniform(seed, "dob_shape", *k) * 4)
-    reshaped = (
-        F.when(shape == 0, F.date_format(dob, "dd/MM/yyyy"))
-        .when(shape == 1, F.date_format(dob, "MM-dd-yyyy"))
-        .when(shape == 2, F.date_format(dob, "dd-MM-yyyy"))
-        .otherwise(F.date_format(dob, "yyyyMMdd"))
-    )
-    dob_out = F.when((R.keyed_uniform(seed, "dob", *k) < 0.20) & dob.isNotNull(), reshaped).otherwise(
+    sex = F.when(R.keyed_uniform(seed, "sex", *k) < 0.30,
+                 respelled_sex(F.col("CLIENT_SEX"), R.keyed_uniform(seed, "sex_pick", *k))).otherwise(F.col("CLIENT_SEX"))
+    dob_out = F.when(R.keyed_uniform(seed, "dob", *k) < 0.20,
+                     reshaped_date(F.col("DATE_OF_BIRTH"), R.keyed_uniform(seed, "dob_shape", *k))).otherwise(
         F.col("DATE_OF_BIRTH"))
     ib = R.inject_values(F.col("IB_REGISTER_DATE"), R.keyed_uniform(seed, "ib_null", *k), 0.01,
                          F.lit(None).cast("string"))
@@ -87,14 +105,10 @@ def inject_card_faults(spark: SparkSession, folder: str, seed: int = FAULT_SEED)
     k = [F.col(c) for c in df.columns]
     u = R.keyed_uniform(seed, "status", *k)
     status = F.when(u < 0.005, F.lit("BLOCKED")).when(u < 0.025, F.lit("EXPIRED")).otherwise(F.col("STATUS"))
-    status = F.when(
-        (R.keyed_uniform(seed, "status_case", *k) < 0.25) & F.upper(status).isin(*STATUSES),
-        F.get(F.array(F.upper(status), F.initcap(status), F.lower(status)),
-              F.floor(R.keyed_uniform(seed, "status_pick", *k) * 3).cast("int")),
-    ).otherwise(status)
-    orphan_u = R.keyed_uniform(seed, "orphan", *k)
-    orphan = F.concat(F.lit("CUST_ORPHAN_"), (F.lit(90000) + F.floor(R.keyed_uniform(seed, "orphan_no", *k) * 9999)).cast("string"))
-    cust = F.when(orphan_u < 0.005, orphan).otherwise(F.col("CUSTOMER_NUMBER"))
+    status = F.when(R.keyed_uniform(seed, "status_case", *k) < 0.25,
+                    respelled_status(status, R.keyed_uniform(seed, "status_pick", *k))).otherwise(status)
+    orphan = orphan_customer(R.keyed_uniform(seed, "orphan_no", *k))
+    cust = F.when(R.keyed_uniform(seed, "orphan", *k) < 0.005, orphan).otherwise(F.col("CUSTOMER_NUMBER"))
     cols = {"STATUS": status, "CUSTOMER_NUMBER": cust}
     return df.select(*[cols.get(c, F.col(c)).alias(c) for c in df.columns])
 
@@ -155,72 +169,64 @@ def inject_transaction_faults(spark: SparkSession, folder: str, seed: int = FAUL
 
 # Loan types and their weights.
 LOAN_TYPE_WEIGHTS = (("PERSONAL", 0.15), ("MORTGAGE", 0.55), ("AUTO", 0.10), ("BUSINESS", 0.20))
-# Credit card subtype weights, over the subtypes in order of first appearance.
-SUBTYPE_WEIGHTS = (0.07, 0.25, 0.68)
+# Credit card subtypes and their weights.
+SUBTYPE_WEIGHTS = (("Titan Rewards", 0.07), ("Lotus Lady", 0.25), ("Step Starter", 0.68))
 # Share of loans and of credit cards served by the online channel.
 ONLINE_SHARE_LOANS = 0.04
 ONLINE_SHARE_CARDS = 0.82
 ONLINE_CODE = "ONLINE"
 
 
-def _first_subtypes(cards: DataFrame, n: int) -> list[str]:
-    """Credit card subtypes in order of first appearance (file, then row)."""
-    pos = cards.select(
-        "CARD_SUBTYPE", "CARD_TYPE", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_r")
-    )
-    first = (
-        pos.where(F.col("CARD_SUBTYPE").isNotNull() & (F.upper(F.trim("CARD_TYPE")) == "CREDIT"))
-        .groupBy("CARD_SUBTYPE").agg(F.min(F.struct("_f", "_r")).alias("_p"))
-        .orderBy("_p").limit(n)
-    )
-    return [r["CARD_SUBTYPE"] for r in first.collect()]
+def with_branch(df: DataFrame, entity: str, online_share: Column, branches: DataFrame, online_name: str | None,
+                seed: int = ENRICH_SEED) -> DataFrame:
+    """Add BRANCH_CODE and BRANCH_NAME: the online channel with the given share, else a branch by its probability.
+
+    Draws depend on the entity's id alone; rows with a NULL share get no branch.
+    """
+    bounds = R.cumulative_bounds(branches, "probability", ["BRANCH_CODE"], ["BRANCH_NAME"])
+    by_channel = df.withColumn("_online", R.keyed_uniform(seed, "online", F.col(entity)) < online_share)
+    drawn = by_channel.withColumn("_u", F.when(~F.col("_online"), R.keyed_uniform(seed, "branch", F.col(entity))))
+    return R.assign_from_lookup(drawn, "_u", bounds, ["BRANCH_CODE", "BRANCH_NAME"]).withColumns({
+        "BRANCH_CODE": F.when(F.col("_online"), F.lit(ONLINE_CODE)).otherwise(F.col("BRANCH_CODE")),
+        "BRANCH_NAME": F.when(F.col("_online"), F.lit(online_name)).otherwise(F.col("BRANCH_NAME")),
+    }).drop("_online", "_u")
+
+
+def loan_type(entity: Column, seed: int = ENRICH_SEED) -> Column:
+    return R.assign_weighted(R.keyed_uniform(seed, "loan_type", entity), LOAN_TYPE_WEIGHTS)
+
+
+def card_subtype(entity: Column, seed: int = ENRICH_SEED) -> Column:
+    return R.assign_weighted(R.keyed_uniform(seed, "card_subtype", entity), SUBTYPE_WEIGHTS)
 
 
 def enrich_loans_and_cards(spark: SparkSession, folder: str, seed: int = ENRICH_SEED) -> DataFrame:
     """Loan type, credit card subtype and branch per loan and card id by fixed weights.
 
-    Branches come from ``branch_list`` by its probabilities, except the
-    online channel share; debit cards get no subtype or branch.
+    A card with a credit record is a credit card, whatever its other records
+    say. Branches come from ``branch_list`` by its probabilities, except the
+    online channel share; other cards get no subtype or branch.
     """
     loans = read_source(spark, folder, "loan_account")
     cards = read_source(spark, folder, "card_account")
-    branches = read_source(spark, folder, "branch_list")
     online_name = (
         loans.select("BRANCH_CODE", "BRANCH_NAME").unionByName(cards.select("BRANCH_CODE", "BRANCH_NAME"))
         .where(F.trim("BRANCH_CODE") == ONLINE_CODE).agg(F.min("BRANCH_NAME")).first()[0]
     )
-    subtypes = _first_subtypes(cards, len(SUBTYPE_WEIGHTS))
-    bounds = R.cumulative_bounds(branches, "probability", ["BRANCH_CODE"])
-
+    entity = F.col("entity_id")
     loan_ids = loans.select(F.col("LOAN_ID").alias("entity_id")).distinct().select(
-        "entity_id", F.lit("LOAN").alias("entity_type"),
-        R.assign_weighted(R.keyed_uniform(seed, "loan_type", F.col("entity_id")), LOAN_TYPE_WEIGHTS).alias("assigned_type"),
-        R.keyed_uniform(seed, "loan_online", F.col("entity_id")).alias("_online"),
-        F.lit(ONLINE_SHARE_LOANS).alias("_share"),
-    )
+        "entity_id", F.lit("LOAN").alias("entity_type"), loan_type(entity, seed).alias("assigned_type"),
+        F.lit(ONLINE_SHARE_LOANS).alias("_share"))
+    kind = F.upper(F.trim("CARD_TYPE"))
     card_ids = cards.groupBy(F.col("CARD_ID").alias("entity_id")).agg(
-        F.max(F.upper(F.trim("CARD_TYPE"))).alias("_type")
-    )
-    credit = F.col("_type") == "CREDIT"
-    sub = R.assign_weighted(R.keyed_uniform(seed, "card_subtype", F.col("entity_id")),
-                            list(zip(subtypes, SUBTYPE_WEIGHTS))) if subtypes else F.lit(None)
-    card_ids = card_ids.select(
-        "entity_id",
-        F.when(credit, F.lit("CREDIT_CARD")).when(F.col("_type") == "DEBIT", F.lit("DEBIT_CARD")).alias("entity_type"),
-        F.when(credit, sub).alias("assigned_type"),
-        F.when(credit, R.keyed_uniform(seed, "card_online", F.col("entity_id"))).alias("_online"),
-        F.when(credit, F.lit(ONLINE_SHARE_CARDS)).alias("_share"),
-    )
-    ids = loan_ids.unionByName(card_ids)
-    ids = ids.withColumn("_u", F.when(F.col("_online") >= F.col("_share"),
-                                      R.keyed_uniform(seed, "branch", F.col("entity_id"))))
-    picked = R.assign_from_lookup(ids, "_u", bounds, ["BRANCH_CODE", "BRANCH_NAME"])
-    online = F.col("_online") < F.col("_share")
-    return picked.select(
-        "entity_id", "entity_type", "assigned_type",
-        F.when(online, F.lit(ONLINE_CODE)).otherwise(F.col("BRANCH_CODE")).alias("branch_code"),
-        F.when(online, F.lit(online_name)).otherwise(F.col("BRANCH_NAME")).alias("branch_name"),
-    )
+        F.when(F.max(kind == "CREDIT"), "CREDIT_CARD").when(F.max(kind == "DEBIT"), "DEBIT_CARD").alias("entity_type"))
+    credit = F.col("entity_type") == "CREDIT_CARD"
+    card_ids = card_ids.select("entity_id", "entity_type", F.when(credit, card_subtype(entity, seed)).alias("assigned_type"),
+                               F.when(credit, F.lit(ONLINE_SHARE_CARDS)).alias("_share"))
+    placed = with_branch(loan_ids.unionByName(card_ids), "entity_id", F.col("_share"),
+                         read_source(spark, folder, "branch_list"), online_name, seed)
+    return placed.select("entity_id", "entity_type", "assigned_type", F.col("BRANCH_CODE").alias("branch_code"),
+                         F.col("BRANCH_NAME").alias("branch_name"))
 
 
 def convert_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +254,13 @@ def bank_list(txn: DataFrame) -> DataFrame:
     )
 
 
+def with_bank(txn: DataFrame, u: Column, banks: DataFrame) -> DataFrame:
+    """Add FIN_INST_ID and FIN_INST_NAME: for transfers to other banks one of ``banks`` by its probability, else NULL."""
+    bounds = R.cumulative_bounds(banks, "probability", ["FIN_INST_ID"], ["FIN_INST_NAME"])
+    drawn = txn.withColumn("_u", F.when(F.upper("TRANS_LV2") == "OUTSIDE_VIB", u))
+    return R.assign_from_lookup(drawn, "_u", bounds, ["FIN_INST_ID", "FIN_INST_NAME"]).drop("_u")
+
+
 def enrich_transactions(spark: SparkSession, folder: str, seed: int = ENRICH_SEED) -> DataFrame:
     """Transactions with a drawn currency (amount converted from VND) and, for
     transfers outside the bank, a counterparty bank drawn from the bank list.
@@ -259,14 +272,8 @@ def enrich_transactions(spark: SparkSession, folder: str, seed: int = ENRICH_SEE
     key = F.col("TXN_ID")
     foreign = R.keyed_uniform(seed, "foreign", key) < FOREIGN_SHARE
     cur = F.when(foreign, R.assign_weighted(R.keyed_uniform(seed, "currency", key), FOREIGN_WEIGHTS)).otherwise("VND")
-    outside = F.upper(F.col("TRANS_LV2")) == "OUTSIDE_VIB"
-    base = txn.select(
-        *[c for c in txn.columns if c not in ("CURRENCY", "FIN_INST_ID", "FIN_INST_NAME")],
-        cur.alias("CURRENCY"),
-        F.when(outside, R.keyed_uniform(seed, "bank", key)).alias("_u"),
-    )
-    bounds = R.cumulative_bounds(bank_list(txn), "probability", ["FIN_INST_ID"])
-    out = R.assign_from_lookup(base, "_u", bounds, ["FIN_INST_ID", "FIN_INST_NAME"])
+    base = txn.select(*[c for c in txn.columns if c not in ("CURRENCY", "FIN_INST_ID", "FIN_INST_NAME")], cur.alias("CURRENCY"))
+    out = with_bank(base, R.keyed_uniform(seed, "bank", key), bank_list(txn))
     amount = F.when(F.col("TRANS_AMOUNT").rlike(r"^[+-]?\d+(\.\d+)?$"),
                     R.convert_amount(F.col("TRANS_AMOUNT").try_cast("decimal(18,2)"), F.col("CURRENCY")).cast("string")
                     ).otherwise(F.col("TRANS_AMOUNT"))

@@ -40,8 +40,8 @@ def deposits_from_monthly(monthly: DataFrame) -> DataFrame:
     )
 
 
-def cards_from_monthly(monthly: DataFrame) -> DataFrame:
-    """Card records, one per card and reported month, from monthly counts."""
+def cards_from_monthly(monthly: DataFrame, *keep: str) -> DataFrame:
+    """Card records, one per card and reported month, from monthly counts; ``keep`` may add the column MONTH."""
     stacked = X.unpivot_products(monthly, "CUSTOMER_NUMBER", "MONTH",
                                  [("CR", "COUNT_CREDITCARD", None), ("DE", "COUNT_DEBITCARD", None)])
     items = X.expand_lifecycle(stacked, ["CUSTOMER_NUMBER", "_product"], "MONTH", closes=False)
@@ -51,12 +51,12 @@ def cards_from_monthly(monthly: DataFrame) -> DataFrame:
         "CUSTOMER_NUMBER",
         F.when(p == "CR", "CREDIT").otherwise("DEBIT").alias("CARD_TYPE"),
         X.spread_date(F.col("open_month"), s).alias("ISSUE_DATE"),
-        F.lit("ACTIVE").alias("STATUS"),
+        F.lit("ACTIVE").alias("STATUS"), *keep,
     )
 
 
-def loans_from_monthly(monthly: DataFrame) -> DataFrame:
-    """Loan records, one per loan and reported month, with FIFO payoff dates."""
+def loans_from_monthly(monthly: DataFrame, *keep: str) -> DataFrame:
+    """Loan records, one per loan and reported month, with FIFO payoff dates; ``keep`` may add the column MONTH."""
     stacked = X.unpivot_products(monthly, "CUSTOMER_NUMBER", "MONTH", [("LN", "COUNT_OF_LOAN", "AVG_LOAN_AMOUNT")])
     items = X.expand_lifecycle(stacked, ["CUSTOMER_NUMBER", "_product"], "MONTH", closes=True)
     s = F.col("seq")
@@ -65,7 +65,7 @@ def loans_from_monthly(monthly: DataFrame) -> DataFrame:
         "CUSTOMER_NUMBER",
         X.spread_amount(F.col("_avg"), s, F.col("_count")).alias("LOAN_AMOUNT"),
         X.spread_date(F.col("open_month"), s).alias("DISBURSEMENT_DATE"),
-        X.spread_date(F.col("close_month"), s).alias("PAYOFF_DATE"),
+        X.spread_date(F.col("close_month"), s).alias("PAYOFF_DATE"), *keep,
     )
 
 

@@ -115,6 +115,11 @@ def test_enrichment_weights(spark, sf):
     for value, w in perturb_jobs.LOAN_TYPE_WEIGHTS:
         se = math.sqrt(w * (1 - w) / n)
         assert abs(shares.get(value, 0) - w) <= 3 * se + 1e-9
+    credit = out.where("entity_type = 'CREDIT_CARD'")
+    n = credit.count()
+    subtypes = {r.assigned_type: r["count"] / n for r in credit.groupBy("assigned_type").count().collect()}
+    for value, w in (("Titan Rewards", 0.07), ("Lotus Lady", 0.25), ("Step Starter", 0.68)):
+        assert abs(subtypes.get(value, 0) - w) <= 3 * math.sqrt(w * (1 - w) / n)
     debit = out.where("entity_type = 'DEBIT_CARD'")
     assert debit.where("assigned_type IS NOT NULL OR branch_code IS NOT NULL").count() == 0
     assert out.groupBy("entity_id").count().where("count > 1").count() == 0
