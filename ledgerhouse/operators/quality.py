@@ -10,7 +10,7 @@ unique test and one anti join per relationship test.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -190,10 +190,21 @@ def suite_parts(tables: dict[str, DataFrame], suite: Sequence[Check]) -> list[Da
     return parts
 
 
+@dataclass(frozen=True)
+class Threshold:
+    """How many failures a test may have before it warns and before it errs; None for never."""
+
+    warn_above: int | None = 0
+    error_above: int | None = None
+
+
 def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence[Check],
-              workers: int = 8) -> DataFrame:
+              workers: int = 8, thresholds: Callable[[Check], Threshold] | None = None) -> DataFrame:
     """Evaluate every check against ``tables``; one report row per check.
 
+    Without ``thresholds`` any failure warns, and errs if the check is of
+    error severity.
+
     The units of work are independent small jobs, run concurrently; each
     returns at most a handful of report rows, so the report (one row per
     check) is assembled from them directly.
@@ -201,15 +212,17 @@ def run_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: Sequence
     parts = suite_parts(tables, suite)
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         rows = [r for part in pool.map(lambda p: p.collect(), parts) for r in part]
-    report = spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "test_name string, table_name string, column_name string, test_type string, severity string, failures bigint",
-    )
-    return report.select(
-        "test_name", "table_name", "column_name", "test_type", "severity", "failures",
-        (F.col("failures") > 0).alias("should_warn"),
-        ((F.col("failures") > 0) & (F.col("severity") == "error")).alias("should_error"),
-    )
+    if thresholds is None:
+        limits = {c.name: Threshold(0, 0 if c.severity == "error" else None) for c in suite}
+    else:
+        limits = {c.name: thresholds(c) for c in suite}
+
+    def judged(row) -> tuple:
+        limit, failures = limits[row["test_name"]], row["failures"]
+        above = [at is not None and failures > at for at in (limit.warn_above, limit.error_above)]
+        return (*row, *above)
+
+    return spark.createDataFrame([judged(r) for r in rows], REPORT_SCHEMA)
 
 
 def summarize_report(report: DataFrame) -> DataFrame:

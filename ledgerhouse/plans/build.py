@@ -79,6 +79,22 @@ def build_mart(spark: SparkSession, model: BankModel, wh: Warehouse,
     return tables
 
 
+def build_models(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, load_ts: dt.datetime = B.LOAD_TS,
+                 as_of: dt.date = B.AS_OF) -> tuple[dict[str, DataFrame], list[tuple[str, str, int]]]:
+    """Register the staging views over stored raw tables and publish every vault and mart table.
+
+    Returns the raw and published tables by name, and (zone, model, rows) per model.
+    """
+    model = BankModel(spark, raw, load_ts, as_of)
+    staged = {name: wh.publish_view(model.get(name), "raw", name) for name in B.STAGED_VIEWS}
+    with ThreadPoolExecutor(max_workers=len(staged)) as pool:
+        counts = list(zip(["raw"] * len(staged), staged, pool.map(lambda df: df.count(), staged.values())))
+    tables = {name: raw[name] for name in B.STAGED_VIEWS}
+    tables.update(build_vault(spark, model, wh, counts))
+    tables.update(build_mart(spark, model, wh, counts))
+    return tables, counts
+
+
 def build_warehouse(spark: SparkSession, folder: str, *, run_checks: bool = True,
                     fail_on_error: bool = True, load_ts: dt.datetime = B.LOAD_TS,
                     as_of: dt.date = B.AS_OF, wh: Warehouse | None = None) -> BuildResult:
@@ -96,17 +112,7 @@ def build_warehouse(spark: SparkSession, folder: str, *, run_checks: bool = True
     for zone in ("curated", "mart"):
         wh.unregister(zone)
     raw = raw_from_tables(spark, folder, wh)
-    model = BankModel(spark, raw, load_ts, as_of)
-    counts: list = []
-    tables: dict[str, DataFrame] = {}
-    staged = {name: wh.publish_view(model.get(name), "raw", name) for name in B.STAGED_VIEWS}
-    with ThreadPoolExecutor(max_workers=len(staged)) as pool:
-        staged_rows = dict(zip(staged, pool.map(lambda df: df.count(), staged.values())))
-    for name in B.STAGED_VIEWS:
-        counts.append(("raw", name, staged_rows[name]))
-        tables[name] = raw[name]
-    tables.update(build_vault(spark, model, wh, counts))
-    tables.update(build_mart(spark, model, wh, counts))
+    tables, counts = build_models(spark, raw, wh, load_ts, as_of)
     models = spark.createDataFrame(counts, "zone string, model string, rows bigint")
     result = BuildResult(models, tables)
     if run_checks:

@@ -78,6 +78,22 @@ def discover_tables(systems: dict[str, dict[str, str]] = SOURCE_SYSTEMS) -> list
     ]
 
 
+def find_tables(spark: SparkSession, databases: dict[str, str]) -> list[SourceTable]:
+    """List the tables that each source system has now.
+
+    ``databases`` maps a system to its catalog database: one of this session,
+    or a schema of a JDBC catalog (``catalog.schema``). A table lands in a
+    folder of its own name, known ones in their usual spelling.
+    """
+    usual = {folder.lower(): folder for folder in RAW_TABLES}
+    return [
+        SourceTable(system, row["tableName"], usual.get(row["tableName"].lower(), row["tableName"]))
+        for system, database in databases.items()
+        for row in spark.sql(f"SHOW TABLES IN {database}").orderBy("tableName").collect()
+        if not row["isTemporary"]
+    ]
+
+
 def jdbc_reader(url: str, properties: dict[str, str] | None = None, *,
                 partition_column: str | None = None, lower: int | None = None,
                 upper: int | None = None, partitions: int = 1) -> Callable[[SparkSession, SourceTable], DataFrame]:
@@ -131,13 +147,13 @@ def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str) -> int
     return int(obs.get["rows"])
 
 
-def extract_to_landing(spark: SparkSession, reader, wh: Warehouse,
-                       systems=SOURCE_SYSTEMS) -> DataFrame:
-    """Full copy of every source table into landing; one report row per table.
+def extract_to_landing(spark: SparkSession, reader, wh: Warehouse, systems=SOURCE_SYSTEMS) -> DataFrame:
+    """Full copy of every declared source table into landing; one report row per table."""
+    return land_tables(spark, reader, wh, discover_tables(systems))
 
-    The tables are independent, so their copies run as concurrent jobs.
-    """
-    sources = discover_tables(systems)
+
+def land_tables(spark: SparkSession, reader, wh: Warehouse, sources: list[SourceTable]) -> DataFrame:
+    """Copy tables into landing as concurrent jobs; rows written per table."""
     with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
         counts = list(pool.map(lambda src: write_landing(reader(spark, src), wh, src.system, src.folder), sources))
     rows = [(src.system, src.folder, n) for src, n in zip(sources, counts)]

@@ -66,7 +66,7 @@ def nothing_there(error: AnalysisException) -> bool:
 class Warehouse:
     """Zones of published Parquet tables under one shared root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str | None = None, register: bool = True, prefix: str = ""):
         self.spark = spark
         if root is None:
             root = spark.conf.get(WAREHOUSE_SETTING, None)
@@ -74,6 +74,11 @@ class Warehouse:
             root = f"{checkpoint_dir(spark)}/ledgerhouse"
         self.root = root.rstrip("/")
         self.register = register
+        self.prefix = prefix
+
+    def database(self, zone: str) -> str:
+        """The catalog database of a zone; a prefix keeps several builds apart."""
+        return f"{self.prefix}{zone}"
 
     def path(self, zone: str, name: str) -> str:
         return f"{self.root}/{zone}/{name}"
@@ -83,7 +88,7 @@ class Warehouse:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
 
     def table_name(self, zone: str, name: str) -> str:
-        return f"`{zone}`.`{name}`"
+        return f"`{self.database(zone)}`.`{name}`"
 
     def buckets(self, zone: str | None = None, name: str | None = None) -> int:
         """Bucket count of a stored table, else of a new one."""
@@ -97,7 +102,7 @@ class Warehouse:
 
     def _location(self, zone: str, name: str) -> str | None:
         """Where the catalog's table of this name is stored; None without one."""
-        if not self.spark.catalog.tableExists(f"{zone}.{name}"):
+        if not self.spark.catalog.tableExists(f"{self.database(zone)}.{name}"):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(zone, name)}").where(
             "col_name = 'Location'").collect()
@@ -118,8 +123,8 @@ class Warehouse:
 
     def unregister(self, zone: str) -> None:
         """Drop the catalog entries of this warehouse's tables in a zone; files and other tables stay."""
-        if self.register and self.spark.catalog.databaseExists(zone):
-            for table in self.spark.catalog.listTables(zone):
+        if self.register and self.spark.catalog.databaseExists(self.database(zone)):
+            for table in self.spark.catalog.listTables(self.database(zone)):
                 if not table.isTemporary and self._registered(zone, table.name):
                     self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(zone, table.name)}")
 
@@ -142,11 +147,11 @@ class Warehouse:
     def _catalog(self, zone: str, name: str, path: str, bucket_by: str | None = None) -> None:
         if not self._free(zone, name):
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{zone}`.`{name}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(zone)}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(zone, name)}")
         clustered = f" CLUSTERED BY (`{bucket_by}`) INTO {self.buckets()} BUCKETS" if bucket_by else ""
         self.spark.sql(
-            f"CREATE TABLE `{zone}`.`{name}` USING parquet{clustered} LOCATION '{path}'"
+            f"CREATE TABLE {self.table_name(zone, name)} USING parquet{clustered} LOCATION '{path}'"
         )
 
     def publish(self, df: DataFrame, zone: str, name: str, mode: str = "overwrite",
@@ -163,13 +168,13 @@ class Warehouse:
         obs = Observation(f"{zone}_{name}_{uuid.uuid4().hex[:8]}")
         rows_written = F.count(F.lit(1)).alias("rows")
         if bucket_by and self._free(zone, name):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(zone)}`")
             if mode == "append" and not self._registered(zone, name) and self.exists(zone, name):
                 self._catalog(zone, name, path, bucket_by)
             n = self.buckets(zone, name) if mode == "append" else self.buckets()
             (
                 df.repartition(n, bucket_by).observe(obs, rows_written).write.mode(mode).format("parquet")
-                .bucketBy(n, bucket_by).option("path", path).saveAsTable(f"{zone}.{name}")
+                .bucketBy(n, bucket_by).option("path", path).saveAsTable(self.table_name(zone, name))
             )
             rows = int(obs.get["rows"])
             return self.read(zone, name), rows
