@@ -13,6 +13,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+
+import numpy as np
 
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 NUMBER = "0-9²³¹¼-¾"
@@ -57,6 +60,12 @@ class PieceTable(dict):
             self.update(zip(part, (self.value(e.ids) for e in encoded)))
 
 
+@lru_cache(maxsize=1)
+def id_table(data: str) -> PieceTable:
+    """The ids (packed) that a tokenizer file gives for pieces, kept for the life of the Python worker."""
+    return PieceTable(load_tokenizer(data), lambda ids: np.array(ids, "<i4").tobytes())
+
+
 def split_special(text: str, special: re.Pattern) -> Iterator[tuple[str, bool]]:
     """The text in order, cut at special strings; True marks those."""
     at = 0

@@ -1,23 +1,57 @@
 """Token counts of documents without token ids.
 
-Each batch of documents is split into pre-tokens. The tokenizer counts the pieces of each distinct pre-token once;
-the counts are joined to each document's pre-token frequencies and summed. Nothing is shuffled, and the ids of a
-document are never put together.
+Documents are split into pre-tokens, and blocks of documents keep how often each document has each of them. The
+tokenizer then counts the pieces of every distinct pre-token once for the whole corpus. The counts are joined to the
+blocks' pre-tokens, one row per block and pre-token however often its documents repeat it, and summed per document.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.pretokens import BEYOND_LATIN, WORD_PIECES, PieceTable, load_tokenizer, split_special
+from ledgerhouse.llm.common import pack, stage, unpack
+from ledgerhouse.llm.pretokens import BEYOND_LATIN, WORD_PIECES, load_tokenizer, split_special
 
 SPECIAL = re.compile(r"<\|startoftext\|>|<\|endoftext\|>")
-GROUP_CHARS = 4_000_000
+BLOCK_BYTES = 8_000_000
+
+
+def pre_tokens(text: str) -> tuple[int, list[str]]:
+    """Special strings in the text, which are one token each, and its pre-tokens.
+
+    A word with characters beyond Latin is kept as one pre-token; the tokenizer splits it further.
+    """
+    if "<|" in text and SPECIAL.search(text):
+        parts = list(split_special(text, SPECIAL))
+        found = [pre_tokens(part)[1] for part, special in parts if not special]
+        return sum(special for _, special in parts), [piece for pieces in found for piece in pieces]
+    if not BEYOND_LATIN.search(text):
+        return 0, WORD_PIECES.findall(text.lower())
+    words = re.split("[ \t\r\n]+", text)
+    far = [word for word in words if not word.isascii() and BEYOND_LATIN.search(word)]
+    near = " ".join(word for word in words if word.isascii() or not BEYOND_LATIN.search(word))
+    return 0, far + WORD_PIECES.findall(near.lower())
+
+
+def _count_block(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    numbers = defaultdict(lambda: len(numbers))
+    special, found = [], []
+    for text in batch["text"].to_pylist():
+        known, pieces = pre_tokens(text)
+        special.append(known)
+        found.append(np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces)))
+    places = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    keys, counts = np.unique(places * max(1, len(numbers)) + np.concatenate(found), return_counts=True)
+    place, number = np.divmod(keys, max(1, len(numbers)))
+    return {"pieces": pa.array([list(numbers)], pa.list_(pa.string())),
+            "frequencies": pa.array([pack(np.array(special, np.int64), place.astype(np.int32), number.astype(np.int32),
+                                          counts.astype(np.int32))])}
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
@@ -30,41 +64,45 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     with open(tokenizer_path, encoding="utf-8") as file:
         data = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def count(batches):
+    def split(batches):
+        from pyspark import TaskContext
+
+        task, number = TaskContext.get().partitionId(), 0
+        for whole in batches:
+            rows = max(1, int(whole.num_rows * BLOCK_BYTES / max(1, whole["text"].nbytes)))
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
+                yield pa.RecordBatch.from_pydict({
+                    "task": pa.array([task], pa.int64()), "number": pa.array([number], pa.int64()),
+                    "ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                    "bytes": pa.array([batch["n_bytes"].to_pylist()], pa.list_(pa.int64())), **_count_block(batch)})
+                number += 1
+
+    def measure(batches):
         tokenizer = load_tokenizer(data.value)
-        pieces = PieceTable(tokenizer, len)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            totals, at = [], 0
-            while at < len(texts):
-                frequencies, size = [], 0
-                while at + len(frequencies) < len(texts) and size < GROUP_CHARS:
-                    text = texts[at + len(frequencies)]
-                    size += len(text)
-                    frequencies.append(_frequencies(text, tokenizer))
-                pieces.learn([p for _, counts in frequencies for p in counts])
-                totals += [known + sum(n * pieces[p] for p, n in counts.items()) for known, counts in frequencies]
-                at += len(frequencies)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_bytes"], pa.array(totals, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+            encoded = tokenizer.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array([len(e.ids) for e in encoded], pa.int32())],
+                                             ["piece", "tokens"])
+
+    def add_up(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                totals, place, number, counts = unpack(row["frequencies"], np.int64, np.int32, np.int32, np.int32)
+                sizes = np.array(row["sizes"] or [0], np.int64)
+                totals = totals + np.bincount(place, counts * sizes[number], len(totals)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(row["ids"], pa.int64()), pa.array(row["bytes"], pa.int64()),
+                                                  pa.array(totals)], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                        F.octet_length(text).cast("long").alias("n_bytes"))
-    counted = rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    blocks = stage(rows.mapInArrow(split, "task long, number long, ids array<long>, bytes array<long>, "
+                                          "pieces array<string>, frequencies binary"), "pre-tokens")
+    held = blocks.select("task", "number", F.posexplode("pieces").alias("place", "piece"))
+    tokens = held.select("piece").distinct().mapInArrow(measure, "piece string, tokens int")
+    sizes = held.join(tokens, "piece").groupBy("task", "number").agg(
+        F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("sizes"))
+    counted = blocks.drop("pieces").join(sizes, ["task", "number"], "left").mapInArrow(
+        add_up, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-def _frequencies(text: str, tokenizer) -> tuple[int, Counter]:
-    """Tokens counted already, and how often the text has each pre-token still to be counted."""
-    if BEYOND_LATIN.search(text):
-        return len(tokenizer.encode(text, add_special_tokens=False).ids), Counter()
-    if "<|" not in text:
-        return 0, Counter(WORD_PIECES.findall(text.lower()))
-    known, counts = 0, Counter()
-    for part, special in split_special(text, SPECIAL):
-        if special:
-            known += 1
-        else:
-            counts.update(WORD_PIECES.findall(part.lower()))
-    return known, counts

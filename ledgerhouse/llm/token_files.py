@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.common import block_count
-from ledgerhouse.llm.pretokens import BEYOND_LATIN, BYTE_PIECES, PieceTable, load_tokenizer, split_special
+from ledgerhouse.llm.pretokens import BEYOND_LATIN, BYTE_PIECES, PieceTable, id_table, split_special
 from ledgerhouse.sources.warehouse import checkpoint_dir
 
 SPECIAL = re.compile(r"<\|endoftext\|>")
@@ -48,13 +48,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         from pyspark import TaskContext
 
         part, offset = TaskContext.get().partitionId(), 0
-        tokenizer = load_tokenizer(data.value)
-        pieces = PieceTable(tokenizer, lambda ids: np.array(ids, "<i4").tobytes())
+        pieces = id_table(data.value)
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             done, encoded, size = 0, [], 0
             for text in batch["text"].to_pylist():
-                encoded.append(_encode(text, tokenizer, pieces) + end)
+                encoded.append(_encode(text, pieces.tokenizer, pieces) + end)
                 size += len(encoded[-1]) // 4
                 if size >= BATCH_IDS or done + len(encoded) == batch.num_rows:
                     counts = np.array([len(x) // 4 for x in encoded], np.int64)
