@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 MASKS = ("0110010111", "0111110100", "1101001110", "0001110111", "1011001101", "1100111001", "0111100011",
          "1010111010", "1110001011")
 SPAN = 10
+#: Ten words in a row are shared wording if more items than this have them.
+SHARED_BY = 5
 #: Bytes of benchmark text sent to the tasks at a time.
 BLOCK_BYTES = 16_000_000
 #: Words of documents looked up at a time.
@@ -54,7 +56,9 @@ class SeedIndex:
         self.lengths = np.array([len(words) for words in split], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.text = np.array([self.words[w] for words in split for w in words], np.int64)
-        item = np.repeat(np.arange(len(split)), self.lengths)
+        self.item = item = np.repeat(np.arange(len(split)), self.lengths)
+        self.own = self._own_words()
+        self.own_lengths = np.bincount(item, self.own, len(split)).astype(np.int64)
         # An item shorter than a seed has a mask of its own length that looks at all words.
         short = np.unique(self.lengths[(self.lengths > 0) & (self.lengths < SPAN)])
         self.masks = [*MASKS, *("1" * n for n in short)]
@@ -63,16 +67,30 @@ class SeedIndex:
             places = np.arange(len(hashes))
             if len(places):
                 inside = item[places] == item[places + len(mask) - 1]
-                places = places[inside & (np.minimum(self.lengths[item[places]], SPAN) == len(mask))]
+                looks_at_own = np.any([self.own[places + i] for i, bit in enumerate(mask) if bit == "1"], axis=0)
+                places = places[inside & looks_at_own & (np.minimum(self.lengths[item[places]], SPAN) == len(mask))]
             order = np.argsort(hashes[places], kind="stable")
             self.places.append(places[order])
             self.hashes.append(hashes[places][order])
-        self.item = item
         # A document place is looked up only if the hash's leading 20 bits occur at all.
         self.seen = np.zeros((len(self.masks), 1 << 20), bool)
         for row, hashes in zip(self.seen, self.hashes):
             row[hashes >> np.uint64(44)] = True
 
+    def _own_words(self) -> np.ndarray:
+        """Whether each word is outside shared wording; items that are nothing else keep all their words."""
+        hashes = next(masked(self.text, ["1" * SPAN]))
+        places = np.arange(len(hashes))
+        places = places[self.item[places] == self.item[places + SPAN - 1]] if len(places) else places
+        pairs = np.unique(np.stack([hashes[places], self.item[places].astype(np.uint64)], 1), axis=0)
+        values, items = np.unique(pairs[:, 0], return_counts=True)
+        shared = places[np.isin(hashes[places], values[items > SHARED_BY])]
+        own = np.ones(len(self.text), bool)
+        for i in range(SPAN):
+            own[shared + i] = False
+        nothing_else = np.bincount(self.item, own, len(self.lengths)) == 0
+        return own | nothing_else[self.item]
+
     def hits(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Aligned places of the documents' words and the items' words."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
@@ -127,7 +145,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sim
     Columns: doc_id, item_id, doc_word (the overlap's first word in the document), n_words, n_equal and item_words. An
     overlap is a stretch of min_words words or more, or of nearly the whole item if that is shorter, with at least
     the given share of equal words. Items of fewer than 10 words match where a document has the whole item word for
-    word; the first such place is reported. Words are runs of letters and digits, compared in lower case; in scripts
+    word; the first such place is reported. Where more than SHARED_BY items have ten words in a row in common, an overlap
+    must also hold the given share of the item's other words, or of min_words of them. Words are runs of letters and digits, compared in lower case; in scripts
     without blanks, such as Chinese, Japanese and Thai, each character is a word. Null and empty texts match nothing,
     null ids are returned as null, repeated rows are reported each, and extra columns are ignored.
     """
@@ -145,10 +164,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sim
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, similarity: float = 0.8) -> DataFrame:
-    """The input's rows without those that overlap a benchmark item, as contaminated() defines it."""
+    """The input's rows without those that overlap a benchmark item of 10 words or more, as contaminated() defines it.
+
+    Shorter items, such as "Yes", occur in many texts that have nothing to do with the benchmark.
+    """
     def keep(batch, found):
         leaks = np.zeros(batch.num_rows, bool)
-        leaks[[r[0] for r in found]] = True
+        leaks[[r[0] for r in found if r[5] >= SPAN]] = True
         return batch.filter(pa.array(~leaks))
 
     for items in _item_blocks(benchmark):
@@ -207,7 +229,9 @@ def _overlaps(index: SeedIndex, text: np.ndarray, starts: np.ndarray, min_words:
         else:
             start, end = best_overlap(same, similarity)
             least = min(min_words, max(SPAN, int(np.ceil(similarity * index.lengths[i]))))
-        if end - start >= least:
+        inside = slice(first + start, first + end)
+        own = int((same[start:end] & index.own[inside]).sum())
+        if end - start >= least and own >= similarity * min(min_words, index.own_lengths[i]) - 1e-9:
             row = (int(d), int(index.ids[i]), int(first + start + by - starts[d]), end - start,
                    int(same[start:end].sum()), int(index.lengths[i]))
             if row[3] > best.get((d, i), (0,) * 6)[3]:

@@ -50,7 +50,7 @@ def test_finds_planted_leaks_only(spark, monkeypatch):
         assert all(r.n_equal >= 0.8 * r.n_words - 1e-6 for r in found)
         kept = drop_contaminated(docs, benchmark)
         assert kept.columns == docs.columns
-        assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want} | {900, 901}
+        assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want} | {900, 901, 902}
     assert contaminated(docs.limit(0), benchmark).count() == 0
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
@@ -76,3 +76,41 @@ def test_finds_short_items_and_scripts_without_blanks(spark):
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                          spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted(tuple(r)[:5] for r in found) == [(1, 1, 1, 4, 4), (3, 2, 2, 11, 11), (4, 3, 2, 20, 19)]
+
+
+def test_equals_comparing_all_alignments(spark):
+    draw = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, draw.choices(vocabulary, k=draw.randrange(10, 30))) for i in range(12)]
+    docs = []
+    for d in range(300):
+        words = draw.choices(vocabulary, k=draw.randrange(40))
+        part = draw.choice(items)[1]
+        start = draw.randrange(len(part))
+        words[len(words) // 2:len(words) // 2] = [w if draw.random() < 0.9 else "x" for w in part[start:start + draw.randrange(8, 30)]]
+        docs.append((d, words))
+    want = set()
+    for (d, words), (i, item) in itertools.product(docs, items):
+        least = min(13, max(10, -(-4 * len(item) // 5)))
+        for shift in range(-len(item), len(words)):
+            first, last = max(0, -shift), min(len(item), len(words) - shift)
+            same = np.array([item[j] == words[j + shift] for j in range(first, last)], bool)
+            start, end = best_overlap(same, 0.8) if len(same) else (0, 0)
+            if end - start >= least:
+                want.add((d, i))
+    found = contaminated(spark.createDataFrame([(d, " ".join(w)) for d, w in docs], "doc_id long, text string"),
+                         spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    assert len(want) > 40 and {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
+def test_shared_instructions_and_short_answers_leave_texts_alone(spark):
+    instruction = "read the following question with care and choose the one answer that fits it best"
+    items = [(i, f"{instruction} " + " ".join(f"q{i}x{n}" for n in range(8))) for i in range(40)] + [(99, "Yes")]
+    docs = [(1, f"Please {instruction} and yes take your time"), (2, items[7][1]), (3, "Yes, they said."), (4, instruction)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(2, 7), (1, 99), (3, 99)}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {1, 3, 4}
+    # Copies of one item are no shared wording.
+    copies = spark.createDataFrame([(i, items[7][1]) for i in range(9)], "item_id long, text string")
+    assert contaminated(docs.where("doc_id = 2"), copies).count() == 9
