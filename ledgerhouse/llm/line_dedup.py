@@ -17,6 +17,8 @@ from ledgerhouse.llm import common
 from ledgerhouse.llm.common import pack, unpack
 
 BLOCK_BYTES = 8_000_000
+#: Shorter passages repeat in good text: blank lines, closing brackets, headings, the first lines of a function.
+MIN_WORDS = 50
 SCHEMA = "doc_id long, n_lines long, n_removed long, n_chunks_removed long, text string"
 
 
@@ -38,11 +40,11 @@ def repeated_lines(digests: list[bytes], earlier: set[bytes]) -> list[tuple[int,
     return found
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per input row: doc_id, n_lines, n_removed, n_chunks_removed, and the text that is left.
 
-    Every passage of two lines or more that also stands in a document with a smaller id, or earlier in the same one, is
-    removed in full; a null id comes before all others. n_chunks_removed counts the stretches of lines taken out. Single
+    Every passage of two lines or more, and of min_words words or more between white space, that also stands in a document
+    with a smaller id, or earlier in the same one, is removed in full; a null id comes before all others. n_chunks_removed counts the stretches of lines taken out. Single
     lines are never removed by themselves. A null text counts as empty (one empty line). Extra columns are ignored; an
     empty table gives an empty result.
     """
@@ -96,7 +98,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         for text in texts:
             lines = text.split(b"\n")
             digests = [xxhash.xxh3_128_digest(piece) for piece in windows(lines)]
-            total, gone = len(lines), repeated_lines(digests, earlier)
+            total = len(lines)
+            gone = [(start, end) for start, end in repeated_lines(digests, earlier)
+                    if sum(len(line.split()) for line in lines[start:end]) >= min_words]
             earlier.update(digests)
             for start, end in reversed(gone):
                 del lines[start:end]

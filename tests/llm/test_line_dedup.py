@@ -49,13 +49,26 @@ def test_equals_plain_pass(spark, monkeypatch):
     for size in (10**6, 900):
         monkeypatch.setattr(line_dedup, "BLOCK_BYTES", size)
         docs = spark.createDataFrame(rows, "doc_id long, text string, part string")
-        assert sorted(map(tuple, remove_repeated_chunks(docs).collect()), key=str) == expected(rows)
+        assert sorted(map(tuple, remove_repeated_chunks(docs, min_words=0).collect()), key=str) == expected(rows)
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
 def test_removal_does_not_depend_on_what_stands_before(spark):
     lines = [f"sentence {i}" for i in range(200)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["new first line", *lines[7:]])), (3, "\n".join(lines[50:52]))]
-    found = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = remove_repeated_chunks(docs, min_words=0).collect()
     assert {r.doc_id: (r.n_removed, r.text) for r in found} == {
         1: (0, rows[0][1]), 2: (193, "new first line"), 3: (2, "")}
+
+
+def test_short_repeated_lines_stay(spark):
+    # Two source files made up for the test, which share a method, blank lines and a licence.
+    licence = "\n".join(f"# The holder grants everyone the use of part {i} of this file without charge." for i in range(5))
+    body = "\n\nclass {}:\n    def __init__(self, value):\n        self.value = value\n\n    def get(self):\n        return self.value\n"
+    texts = [licence + body.format(name) for name in ("First", "Second")]
+    found = remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = {r.doc_id: r.text for r in found.collect()}
+    assert kept[0] == texts[0] and "holder" not in kept[1]
+    compile(kept[1], "second", "exec")
+    assert "return self.value" in kept[1]
