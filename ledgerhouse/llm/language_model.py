@@ -123,7 +123,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         counts = np.bincount(codes, np.concatenate([c for _, c in asked]), len(found)).astype(np.int64)
         ends = np.cumsum([len(c) for _, c in asked])
         part = table["part"][0].as_py()
-        rows = [(part, b, pack(counts[codes[e - len(c):e]].astype(np.uint32), codes[e - len(c):e].astype(np.uint32)))
+        rows = [(part, b, pack(counts[codes[e - len(c):e]].astype(np.int64), codes[e - len(c):e].astype(np.int64)))
                 for b, e, (_, c) in zip(table["block"].to_pylist(), ends, asked)]
         return common.messages([*rows, (part, -1, pack(np.array([counts.sum(), (counts > 0).sum()])))])
 
@@ -140,7 +140,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         counts, numbers = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
         for part, data in zip(answers["part"].to_pylist(), answers["data"].to_pylist()):
             own = order[starts[part]:starts[part + 1]]
-            counts[own], numbers[own] = unpack(data, np.uint32, np.uint32)
+            counts[own], numbers[own] = unpack(data, np.int64, np.int64)
         return parts, numbers, counts
 
     def pair_parts(block: Block, words: tuple[np.ndarray, np.ndarray, np.ndarray], first: np.ndarray,
@@ -170,9 +170,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             new = runs(first[own])
             before = first[own[new]]
             rows.append((int(part), number, pack(
-                name[before].astype(np.uint64), np.diff(np.append(new, len(own))).astype(np.uint32),
-                name[second[own]].astype(np.uint64), words[2][second[own]].astype(np.uint32),
-                learned[own].astype(np.uint32), wide[before])))
+                name[before].astype(np.int64), np.diff(np.append(new, len(own))).astype(np.int64),
+                name[second[own]].astype(np.int64), words[2][second[own]].astype(np.int64),
+                learned[own].astype(np.int64), wide[before])))
         return common.messages(rows)
 
     def answer_pairs(table: pa.Table) -> pa.Table:
@@ -182,7 +182,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         summed probability of the words seen after it. Block -1 gets the number of pairs with each count, and block -2
         this part's share of the sums of predecessors whose pairs are spread.
         """
-        asked = [unpack(d, np.uint64, np.uint32, np.uint64, np.uint32, np.uint32, bool)
+        asked = [unpack(d, np.int64, np.int64, np.int64, np.int64, np.int64, bool)
                  for d in table["data"].to_pylist()]
         first = np.concatenate([np.repeat(f, n) for f, n, *_ in asked])
         second, own, learned = (np.concatenate([a[i] for a in asked]) for i in (2, 3, 4))
@@ -204,8 +204,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             spread_out[f[wide]] = True
             here = pair[at:at + len(second)]
             at += len(second)
-            rows.append((part, block, pack(total[here].astype(np.uint32), sums[f].astype(np.uint32),
-                                           mass[f], times[:, f].astype(np.uint32))))
+            rows.append((part, block, pack(total[here].astype(np.int64), sums[f].astype(np.int64),
+                                           mass[f], times[:, f].astype(np.int64))))
         histogram = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         shares = pack(names[spread_out].astype(np.int64), sums[spread_out], mass[spread_out],
                       times[:, spread_out].astype(np.float64))
@@ -233,7 +233,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         of_pairs = answers.filter(pa.array(kind == 1))
         for part, data in zip(of_pairs["part"].to_pylist(), of_pairs["data"].to_pylist()):
             here = order[starts[part]:starts[part + 1]]
-            total, sums, mass, times = unpack(data, np.uint32, np.uint32, np.float64, np.uint32)
+            total, sums, mass, times = unpack(data, np.int64, np.int64, np.float64, np.int64)
             new = runs(first[here])
             nth = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(here))))
             values, before = np.vstack([sums, mass, times.reshape(DISCOUNTED, -1)]), first[here[new]]
