@@ -157,10 +157,12 @@ def predict_languages(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
 
     names = F.array(*(F.lit(x) for x in net.labels))
     has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
-    judged = docs.withColumn("_judged", judge(F.col("text").cast("binary")))
+    # The input's columns travel as one, so that none can clash with those added here.
+    judged = docs.select(F.struct(*columns).alias("row"), has_letter.alias("letters"),
+                         judge(F.col("text").cast("binary")).alias("judged"))
     return judged.select(
-        *columns, F.when(has_letter, F.get(names, F.col("_judged.label"))).otherwise("und").alias("lang_pred"),
-        F.when(has_letter, F.col("_judged.score")).otherwise(0.0).alias("score"))
+        "row.*", F.when(F.col("letters"), F.get(names, F.col("judged.label"))).otherwise("und").alias("lang_pred"),
+        F.when(F.col("letters"), F.col("judged.score")).otherwise(0.0).alias("score"))
 
 
 def _groups(texts: list[bytes], most: int = 8_000_000):

@@ -67,10 +67,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
                   .select(F.col("source").alias("_source"), cumulative(F.col("rate")).alias("_steps")), "source-rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    columns = [c for c in docs.columns if c != "_copy"]
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    drawn = docs.select(*columns, uniform.alias("_uniform")).join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    count = F.size(F.filter("_steps", lambda step: step < F.col("_uniform")))
-    copies = drawn.withColumn("_count", count).where("_count > 0")
-    copies = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
-    return copies.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "text", "_copy"))
+    # The input's columns travel as one, so that none can clash with those added here.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "_copy"]).alias("row"))
+    key = (F.col("row.doc_id"), F.col("row.text"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    drawn = rows.withColumn("uniform", uniform).join(rates, F.col("row.source").eqNullSafe(F.col("_source")))
+    count = F.size(F.filter("_steps", lambda step: step < F.col("uniform")))
+    copies = drawn.withColumn("count", count).where(F.col("count") > 0)
+    copies = copies.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+    return copies.orderBy(F.xxhash64(F.lit(seed + 1), *key, "copy")).select("row.*", F.col("copy").alias("_copy"))

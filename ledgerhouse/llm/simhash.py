@@ -128,7 +128,8 @@ def drop_near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFram
     # A null id as the first field would be the minimum, so whether it is null comes before it.
     one = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one"))
     one = one.select(F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_hash")).distinct()
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    kept = keyed.join(one, (F.col("_text_hash") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")),
-                      "left_semi")
-    return kept.dropDuplicates(["_text_hash", "doc_id"]).select(*docs.columns)
+    # The input's columns travel as one, so that none can clash with those added here.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"),
+                        F.col("doc_id").cast("long").alias("id"))
+    kept = keyed.join(one, (F.col("text_hash") == F.col("_hash")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    return kept.dropDuplicates(["text_hash", "id"]).select("row.*")
