@@ -10,6 +10,7 @@ with other characters go to the tokenizer whole, so results never depend on whic
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -17,20 +18,16 @@ from functools import lru_cache
 
 import numpy as np
 
+from ledgerhouse.llm.byte_pairs import SPLIT_PATTERN
+
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 NUMBER = "0-9²³¹¼-¾"
 SPACE = "\t-\r \x85\xa0"
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 SUFFIX = "'s|'t|'re|'ve|'m|'ll|'d"
-#: Pieces of tokenizers that keep white space, one blank leading each word.
-BYTE_PIECES = re.compile(f"{SUFFIX}| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
-                         f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Pieces of tokenizers that drop white space and take digits one by one.
 WORD_PIECES = re.compile(f"{SUFFIX}|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
-MOST_REMEMBERED = 400_000
-
-
 def load_tokenizer(data: str):
     """A tokenizer from the text of its JSON file, encoding on the calling thread only."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,28 +39,36 @@ def load_tokenizer(data: str):
     return tokenizer
 
 
-class PieceTable(dict):
-    """What the tokenizer gives for each piece seen; emptied when full, which changes the speed only."""
-
-    def __init__(self, tokenizer, value: Callable):
-        super().__init__()
-        self.tokenizer, self.value = tokenizer, value
+def byte_values() -> dict[str, int]:
+    """The bytes that the characters of a byte-level vocabulary stand for.
 
-    def learn(self, pieces: list[str]) -> None:
-        new = [p for p in set(pieces) if p not in self]
-        if len(self) + len(new) > MOST_REMEMBERED:
-            self.clear()
-            new = list(set(pieces))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.update(zip(part, (self.value(e.ids) for e in encoded)))
+    Printable characters up to U+00FF stand for themselves, and those from U+0100 on for the other bytes in turn.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def id_table(data: str) -> PieceTable:
-    """The ids (packed) that a tokenizer file gives for pieces, kept for the life of the Python worker."""
-    return PieceTable(load_tokenizer(data), lambda ids: np.array(ids, "<i4").tobytes())
+def id_encoder(data: str) -> Callable[[str], np.ndarray]:
+    """The ids of a text by a byte-level tokenizer file, kept for the life of the Python worker.
+
+    Latin texts are encoded by the same merges in a faster library, all others by the file's own.
+    """
+    import tiktoken
+
+    tokenizer, model = load_tokenizer(data), json.loads(data)
+    value = byte_values()
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(map(value.__getitem__, token)): n for token, n in model["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("latin", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        if BEYOND_LATIN.search(text):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return fast.encode_to_numpy(text, allowed_special="all").view(np.int32)
+
+    return encode
 
 
 def split_special(text: str, special: re.Pattern) -> Iterator[tuple[str, bool]]:

@@ -8,7 +8,6 @@ a set size, and page indexes let a reader that asks for a few documents, or for
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 
@@ -18,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.common import block_count
-from ledgerhouse.llm.pretokens import BEYOND_LATIN, BYTE_PIECES, PieceTable, id_table, split_special
+from ledgerhouse.llm.pretokens import id_encoder
 from ledgerhouse.sources.warehouse import checkpoint_dir
 
-SPECIAL = re.compile(r"<\|endoftext\|>")
 END_ID = 2
 PART_BYTES = 16_000_000
 BATCH_IDS = 4_000_000
@@ -48,24 +46,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         from pyspark import TaskContext
 
         part, offset = TaskContext.get().partitionId(), 0
-        pieces = id_table(data.value)
-        end = np.array([end_id], "<i4").tobytes()
+        ids_of, end = id_encoder(data.value), np.array([end_id], np.int32)
         for batch in batches:
             done, encoded, size = 0, [], 0
             for text in batch["text"].to_pylist():
-                encoded.append(_encode(text, pieces.tokenizer, pieces) + end)
-                size += len(encoded[-1]) // 4
-                if size >= BATCH_IDS or done + len(encoded) == batch.num_rows:
-                    counts = np.array([len(x) // 4 for x in encoded], np.int64)
+                encoded += (ids_of(text), end)
+                size += len(encoded[-2]) + 1
+                if size >= BATCH_IDS or done + len(encoded) // 2 == batch.num_rows:
+                    counts = np.array([len(x) + 1 for x in encoded[::2]], np.int64)
                     ends = np.cumsum(counts)
                     ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                                   pa.array(np.frombuffer(b"".join(encoded), "<i4"), pa.int32()))
+                                                   pa.array(np.concatenate(encoded), pa.int32()))
                     yield pa.RecordBatch.from_arrays([
-                        batch["doc_id"].slice(done, len(encoded)), pa.array(np.full(len(encoded), part), pa.int32()),
+                        batch["doc_id"].slice(done, len(counts)), pa.array(np.full(len(counts), part), pa.int32()),
                         pa.array(offset + ends - counts), pa.array(counts), ids],
                         ["doc_id", "part", "offset", "n_tokens", "ids"])
                     offset += int(ends[-1])
-                    done, encoded, size = done + len(encoded), [], 0
+                    done, encoded, size = done + len(counts), [], 0
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -74,20 +71,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows.mapInArrow(encode, SCHEMA).write.options(**FILE_OPTIONS).parquet(path)
 
 
-def _encode(text: str, tokenizer, pieces: PieceTable) -> bytes:
-    if BEYOND_LATIN.search(text):
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-    if "<|" in text and SPECIAL.search(text):
-        return b"".join(np.array(tokenizer.encode(part).ids, "<i4").tobytes() if special
-                        else _encode(part, tokenizer, pieces) for part, special in split_special(text, SPECIAL))
-    found = BYTE_PIECES.findall(text)
-    try:
-        return b"".join(map(pieces.__getitem__, found))
-    except KeyError:
-        pieces.learn(found)
-        return b"".join(map(pieces.__getitem__, found))
-
-
 def read_tokens(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
     """The stored rows, or those of document ids first to last; row groups and pages outside the range are skipped."""
     rows = spark.read.schema(SCHEMA).parquet(path)
