@@ -14,8 +14,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.parsing import NA_TOKENS, raw_text
 from .warehouse import Warehouse, nothing_there
@@ -53,11 +55,6 @@ SOURCE_TO_RAW = {
 
 CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": "\\", "quote": '"'}
 
-# The writer keeps values exactly: Spark's CSV writer trims white space
-# unless told not to, and padding is data until the raw step removes it.
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 # Rows per landing file, each of which one task reads back.
 MAX_FILE_ROWS = 1_000_000
 
@@ -129,22 +126,59 @@ def to_landing_text(df: DataFrame) -> DataFrame:
     return df.select([df[c].cast("string").alias(c) for c in df.columns])
 
 
-def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str) -> int:
-    """Replace ``landing/<system>/<folder>`` with quoted CSV; return rows written."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
+def csv_line(df: DataFrame) -> Column:
+    """A row of text columns as a CSV line: values quoted, NULL an empty field without quotes.
 
+    A lone column's NULL is quoted too, since readers skip empty lines.
+    """
+    def field(name: str) -> Column:
+        escaped = F.regexp_replace(df[name], r'(["\\])', r"\\$1")
+        return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit("" if len(df.columns) > 1 else '""'))
+
+    return F.concat_ws(",", *map(field, df.columns))
+
+
+def _with_headers(header: str, every: int):
+    """Put the header before each run of ``every`` lines, so that each file starts with it."""
+    def add(batches):
+        room = 0
+        for batch in batches:
+            while batch.num_rows:
+                if not room:
+                    yield pa.RecordBatch.from_pydict({"value": [header]}, schema=batch.schema)
+                    room = every
+                yield batch.slice(0, room)
+                taken = min(room, batch.num_rows)
+                room, batch = room - taken, batch.slice(taken)
+    return add
+
+
+def write_landing(df: DataFrame, wh: Warehouse, system: str, folder: str, file_rows: int = MAX_FILE_ROWS) -> int:
+    """Replace ``landing/<system>/<folder>`` with quoted CSV; return rows written.
+
+    Spark's CSV writer quotes either every field, NULL included, or only those
+    that need it, so the lines are written as text. The files get their
+    ``.csv`` names once all are written: readers never see half an extract.
+    """
     obs = Observation(f"landing_{folder}")
     path = wh.path("landing", f"{system}/{folder}")
+    text = to_landing_text(df)
+    names = df.sparkSession.range(1).select([F.lit(c).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    header = names.select(csv_line(names)).first()[0]
     (
-        to_landing_text(df)
+        text.select(csv_line(text).alias("value"))
         .observe(obs, F.count(F.lit(1)).alias("rows"))
+        .mapInArrow(_with_headers(header, file_rows), "value string")
         .write.mode("overwrite")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("maxRecordsPerFile", MAX_FILE_ROWS)
-        .csv(path)
+        .option("maxRecordsPerFile", file_rows + 1)
+        .text(path)
     )
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    if rows:
+        wh.change_extension(path, ".txt", ".csv")
+    else:
+        text.limit(0).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return rows
 
 
 def extract_to_landing(spark: SparkSession, reader, wh: Warehouse, systems=SOURCE_SYSTEMS) -> DataFrame:

@@ -212,6 +212,18 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
+    def change_extension(self, path: str, old: str, new: str) -> None:
+        """Rename the data files just written to a folder."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("part-") and name.endswith(old):
+                target = jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix(old) + new)
+                if not fs.rename(status.getPath(), target):
+                    raise OSError(f"could not rename {status.getPath()} to {target}")
+
     def publish_view(self, df: DataFrame, zone: str, name: str) -> DataFrame:
         """Register ``df`` as a session view ``<zone>_<name>``; nothing is written."""
         df.createOrReplaceTempView(f"{zone}_{name}")

@@ -92,3 +92,22 @@ def test_rows_without_a_draw_are_kept(spark):
     rows = spark.createDataFrame([(i, None if i % 2 else i / 100) for i in range(100)], "i int, u double")
     got = {r.i: r.name for r in assign_from_lookup(rows, "u", bounds, ["name"]).collect()}
     assert got == {i: None if i % 2 else "a" if i < 50 else "b" for i in range(100)}
+
+
+def test_landing_tells_null_from_empty_text(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path), register=False)
+    # Made-up values with every character that CSV treats specially.
+    rows = [("1", None, ""), ("2", 'say "hi"', "a,b"), ("3", "back\\slash\\", '\\"'), ("4", " padded ", None)]
+    df = spark.createDataFrame(rows, 'id string, `b "x"` string, c string').coalesce(1)
+    assert landing.write_landing(df, wh, "S", "T", file_rows=3) == 4
+    files = sorted((tmp_path / "landing/S/T").glob("*.csv"))
+    texts = [f.read_text() for f in files]
+    header = '"id","b \\"x\\"","c"\n'
+    assert texts[0].startswith(header + '"1",,""\n') and texts[1] == header + '"4"," padded ",\n'
+    got = landing.read_landing(spark, wh.path("landing", "S/T"))
+    assert got.columns == df.columns
+    assert sorted(tuple(v or "" for v in r) for r in got.collect()) == [tuple(v or "" for v in r) for r in rows]
+    assert landing.write_landing(df.limit(0), wh, "S", "T") == 0
+    assert landing.read_landing(spark, wh.path("landing", "S/T")).columns == df.columns
+    assert landing.write_landing(df.select("c"), wh, "S", "T") == 4
+    assert landing.read_landing(spark, wh.path("landing", "S/T")).count() == 4
