@@ -67,5 +67,6 @@ def outflow_alerts(totals: DataFrame, limit: int = DAILY_LIMIT_VND) -> DataFrame
 def outflow_alerts_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Read the transactions of ``folder`` as a stream and return the alerts after all of them."""
     root = Warehouse(spark).scratch("outflow")
-    stream_outflow(spark, f"{folder.rstrip('/')}/online_txn.parquet", f"{root}/checkpoint", f"{root}/totals")
+    # A stream reads folders or patterns; this pattern matches the table whether it is one file or a folder.
+    stream_outflow(spark, f"{folder.rstrip('/')}/online_txn.parque[t]", f"{root}/checkpoint", f"{root}/totals")
     return outflow_alerts(read_totals(spark, f"{root}/totals"))
