@@ -23,11 +23,14 @@ def test_equals_plain_grouping(spark):
     for i, text, _ in rows:
         ids = groups[normal(text)]
         want.append((i, max((x for x in ids if x is not None), default=None), len(ids), hashlib.sha256(normal(text)).hexdigest()))
-    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, digest string")).collect()
-    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got), key=str) == sorted(want, key=str)
-    kept = [r for r in got if r.kept]
-    assert len(kept) == len(groups) == len({r.text_sha256 for r in kept})
-    assert all(r.doc_id == r.keep_id for r in kept)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    # What counts as history decides the way, not the result.
+    for history in (None, F.lit(True), F.lit(False), F.col("doc_id") % 3 == 0):
+        got = exact_duplicates(docs, history).collect()
+        assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got), key=str) == sorted(want, key=str)
+        kept = [r for r in got if r.kept]
+        assert len(kept) == len(groups) == len({r.text_sha256 for r in kept})
+        assert all(r.doc_id == r.keep_id for r in kept)
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
