@@ -37,7 +37,8 @@ def _totals(rows: DataFrame, transactions) -> DataFrame:
         transactions.cast("bigint").alias("transactions"), F.sum("vnd").cast(MONEY).alias("vnd"))
 
 
-def stream_outflow(spark: SparkSession, source: str, checkpoint: str, state: str, max_files_per_trigger: int = 1) -> None:
+def stream_outflow(spark: SparkSession, source: str, checkpoint: str, state: str,
+                   max_files_per_trigger: int | None = None) -> None:
     """Add the transactions under ``source`` that have arrived since the last run to the totals at ``state``.
 
     A transaction delivered again with equal values is counted once: the checkpoint's state remembers those seen.

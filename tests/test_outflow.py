@@ -48,3 +48,14 @@ def test_no_outflow_gives_no_alert(spark, tmp_path):
     spark.createDataFrame([row], SCHEMA).write.parquet(source)
     O.stream_outflow(spark, source, checkpoint, state)
     assert O.outflow_alerts(O.read_totals(spark, state)).count() == 0
+
+
+def test_waiting_files_make_one_batch(spark, tmp_path):
+    """Each batch touches every partition of the state, so a batch per file would cost files times partitions."""
+    source, checkpoint, state = (str(tmp_path / n) for n in ("txn", "checkpoint", "totals"))
+    rows = [(f"t{i}", "c", "PAYMENT", "X", "1.00", "2024-03-01 08:00:00", None, None, None) for i in range(6)]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(source)
+    O.stream_outflow(spark, source, checkpoint, state)
+    totals = O.read_totals(spark, state)
+    assert totals.select("batch_id").distinct().count() == 1
+    assert totals.agg({"transactions": "sum"}).first()[0] == 6
