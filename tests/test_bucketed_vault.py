@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerhouse.plans import bank as B
-from ledgerhouse.plans.build import publish_level
+from ledgerhouse.plans.build import append_vault, publish_level
 from ledgerhouse.sources.landing import to_raw
 from ledgerhouse.sources.warehouse import Warehouse
 
@@ -26,3 +26,11 @@ def test_rows_move_once(spark, tmp_path, name):
     assert plan.count("Exchange hashpartitioning") == 1
     stored = publish_level(model(spark), Warehouse(spark, root=str(tmp_path), prefix=f"{name}_"), "curated", (name,))[name]
     assert sorted(stored.collect()) == sorted(plain.collect()) == sorted(dealt.get(name).collect())
+
+
+def test_append_writes_each_delta_once(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path), register=False)
+    for rows in (3, 0):
+        assert append_vault(spark, model(spark), wh, tables=("hub_card",), high_water=False) == [("hub_card", rows)]
+    assert wh.read("curated", "hub_card").count() == 3
+    assert not (tmp_path / "_staging").exists()
