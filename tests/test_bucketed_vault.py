@@ -34,3 +34,14 @@ def test_append_writes_each_delta_once(spark, tmp_path):
         assert append_vault(spark, model(spark), wh, tables=("hub_card",), high_water=False) == [("hub_card", rows)]
     assert wh.read("curated", "hub_card").count() == 3
     assert not (tmp_path / "_staging").exists()
+
+
+def test_tables_of_one_view_share_its_shuffle(spark):
+    names = ("hub_card", "lnk_customer_card", "sat_card_details")
+    shared, plain = model(spark), model(spark)
+    with shared.dealt_views(names, 3):
+        for name in names:
+            plan = shared.get(name)._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan.split("InMemoryRelation")[0], name
+            assert sorted(shared.get(name).collect(), key=str) == sorted(plain.get(name).collect(), key=str)
+    assert not shared.is_dealt("hub_card") and not shared.get("base_card").is_cached
