@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerhouse.plans import bank as B
-from ledgerhouse.plans.build import append_vault, publish_level
+from ledgerhouse.plans.build import append_vault, joins_in_place, publish_level, vault_delta
 from ledgerhouse.sources.landing import to_raw
 from ledgerhouse.sources.warehouse import Warehouse
 
@@ -45,3 +45,20 @@ def test_tables_of_one_view_share_its_shuffle(spark):
             assert "Exchange" not in plan.split("InMemoryRelation")[0], name
             assert sorted(shared.get(name).collect(), key=str) == sorted(plain.get(name).collect(), key=str)
     assert not shared.is_dealt("hub_card") and not shared.get("base_card").is_cached
+
+
+def test_new_rows_are_compared_in_their_buckets(spark, tmp_path):
+    names = ("hub_card", "lnk_customer_card", "sat_card_details")
+    wh = Warehouse(spark, root=str(tmp_path), prefix="compared_")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        publish_level(model(spark), wh, "curated", names)
+        again = model(spark)
+        with again.dealt_views(names, wh.buckets()), joins_in_place(spark):
+            for name in names:
+                delta = vault_delta(again, name, wh.read("curated", name), high_water=False)
+                assert "ENSURE_REQUIREMENTS" not in delta._jdf.queryExecution().executedPlan().toString(), name
+                assert delta.isEmpty() and delta.columns == wh.read("curated", name).columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
