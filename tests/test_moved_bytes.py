@@ -1,7 +1,10 @@
-"""Hash keys are stored at half the size of their text."""
+"""Hash keys move and are stored at half the size of their text, with the same results."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerhouse.plans import bank as B
 from ledgerhouse.sources.warehouse import Warehouse
 
 
@@ -10,3 +13,22 @@ def test_hash_keys_are_stored_in_half_their_text(spark, tmp_path):
     Warehouse(spark, root=str(tmp_path), register=False).publish(keys, "curated", "keys")
     size = sum(f.stat().st_size for f in (tmp_path / "curated" / "keys").glob("*.parquet"))
     assert size / 100_000 < 17
+
+
+def test_days_of_a_customer_move_once(spark):
+    hour = dt.datetime(2024, 1, 7, 9)
+    model = B.BankModel(spark, {})
+    model.set("sat_activity_details", spark.createDataFrame(
+        [("E1", hour, "LOGIN"), ("E2", hour + dt.timedelta(days=1), "LOGIN")],
+        "activity_hk string, activity_timestamp timestamp_ntz, activity_name string"))
+    model.set("lnk_customer_activity", spark.createDataFrame([("E1", "0A"), ("E2", "0A")], "activity_hk string, customer_hk string"))
+    model.set("hub_customer", spark.createDataFrame([("0A", "c1")], "customer_hk string, customer_number string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        monthly = model.activity_monthly()
+        # Events and links, their days, the days of a customer, and customers.
+        assert monthly._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 5
+        assert [(r.customer_hk, r.customer_number, r.total_events, r.active_days) for r in monthly.collect()] == [("0A", "c1", 2, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
