@@ -4,9 +4,25 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators import quality as Q
 from ledgerhouse.plans import bank as B
 from ledgerhouse.sources.warehouse import Warehouse
 
+# Made-up keys: hex text, text that only looks like it, and other text.
+KEYS = ["0AFF", "0aff", "AFF", "", "0", "00", "Đ", "x", "0AFF00", "31"]
+
+
+def test_values_move_as_bytes(spark):
+    df = spark.createDataFrame([(k,) for k in KEYS], "v string")
+    data = df.select("v", Q.packed(F.col("v")).alias("p"))
+    assert data.select("p").distinct().count() == len(KEYS)
+    assert data.where(Q.unpacked(F.col("p")) != F.col("v")).isEmpty()
+    assert data.where("length(p) = 3").count() == 2
+    twice = df.union(df.where("v in ('0AFF', 'AFF', '')"))
+    for together in (False, True):
+        failures = Q.unique_failures(twice, "t", "v", together)
+        assert sorted((r.value, r.occurrences) for r in failures.collect()) == [("", 2), ("0AFF", 2), ("AFF", 2)]
+
 
 def test_hash_keys_are_stored_in_half_their_text(spark, tmp_path):
     keys = spark.range(100_000, numPartitions=1).select(F.upper(F.md5(F.col("id").cast("string"))).alias("hk"))
