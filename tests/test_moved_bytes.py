@@ -48,3 +48,12 @@ def test_days_of_a_customer_move_once(spark):
         assert [(r.customer_hk, r.customer_number, r.total_events, r.active_days) for r in monthly.collect()] == [("0A", "c1", 2, 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_keys_without_a_parent_are_found_as_bytes_and_as_text(spark):
+    child = spark.createDataFrame([(k,) for k in (*KEYS, *KEYS, None)], "c string")
+    parent = spark.createDataFrame([(k,) for k in (*KEYS[1:], None)], "p string")
+    for together in (False, True):
+        assert Q.relationship_count(child, "t", "c", parent, "p", together).first().failures == 2
+    moved = Q.orphan_key_rows(child, "c", parent, "p")
+    assert dict(moved.dtypes)["_key"] == "binary"
