@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators import facts as FX
 from ledgerhouse.operators import quality as Q
 from ledgerhouse.plans import bank as B
 from ledgerhouse.sources.warehouse import Warehouse
@@ -57,3 +58,13 @@ def test_keys_without_a_parent_are_found_as_bytes_and_as_text(spark):
         assert Q.relationship_count(child, "t", "c", parent, "p", together).first().failures == 2
     moved = Q.orphan_key_rows(child, "c", parent, "p")
     assert dict(moved.dtypes)["_key"] == "binary"
+
+
+def test_facts_meet_their_customers_as_bytes(spark):
+    entities = spark.createDataFrame([("E1",), ("E2",), ("E3",)], "e_hk string")
+    link = spark.createDataFrame([("E1", "0A"), ("E1", "0B"), ("E2", "0C")], "e_hk string, customer_hk string")
+    customers = spark.createDataFrame([("0A", "c1", "s1"), ("0B", "c2", "s2")], "customer_hk string, customer_id string, customer_sk string")
+    rows = FX.resolve_customer(entities, "e_hk", link, customers)
+    assert "unhex(customer_hk" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("E1", "c1", "s1"), ("E1", "c2", "s2"), ("E2", None, None), ("E3", None, None)]
