@@ -62,3 +62,11 @@ def test_new_rows_are_compared_in_their_buckets(spark, tmp_path):
                 assert delta.isEmpty() and delta.columns == wh.read("curated", name).columns
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_append_to_a_table_without_buckets(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path), prefix="plain_")
+    hub = model(spark).get("hub_card")
+    wh.publish(hub, "curated", "hub_card")
+    stored, rows = wh.publish(hub, "curated", "hub_card", mode="append", bucket_by="card_hk")
+    assert (rows, stored.count()) == (3, 6)
